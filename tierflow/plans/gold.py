@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tierflow.functions.means import exact_rounded_mean
 from tierflow.operators.joins import skew_aware_join
 
-CATEGORY_RATING_ORDER = (F.desc_nulls_last("avg_rating"), F.asc("category"))
+def category_rating_order() -> list:
+    """Rank order of the category table: mean descending (NaN first, NULL last), then category."""
+    return [F.desc_nulls_last("avg_rating"), F.asc("category")]
 
 
 def category_rating(apps: DataFrame) -> DataFrame:
@@ -20,7 +22,7 @@ def category_rating(apps: DataFrame) -> DataFrame:
     NULL last), ties by category.
     """
     means = exact_rounded_mean(apps.select("category", "rating"), ["category"], {"avg_rating": "rating"})
-    return means.orderBy(*CATEGORY_RATING_ORDER)
+    return means.orderBy(*category_rating_order())
 
 
 def app_sentiment(apps: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tierflow.functions.means import exact_mean_parts, exact_mean_result
-from tierflow.plans.gold import CATEGORY_RATING_ORDER
+from tierflow.plans.gold import category_rating_order
 from tierflow.plans.silver import silver_apps, silver_reviews
 from tierflow.sources.csv import NULL_MARKER, read_csv_records
 
@@ -108,7 +108,7 @@ def stream_category_rating(spark: SparkSession, bronze_apps_path: str, out_path:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ranked = batch.select("category", exact_mean_result("avg_rating").alias("avg_rating"))
-        ranked.orderBy(*CATEGORY_RATING_ORDER).coalesce(1).write.mode("overwrite").parquet(out_path)
+        ranked.orderBy(*category_rating_order()).coalesce(1).write.mode("overwrite").parquet(out_path)
 
     w = state.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _finish(_run(w, available_now, processing_time), available_now)
