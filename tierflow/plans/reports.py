@@ -18,6 +18,7 @@ from tierflow.operators.classifier import labelled_reviews, train_sentiment_mode
 from tierflow.operators.cleaning import lowercase_names, sentinel_to_null
 from tierflow.operators.conform import conform_schema
 from tierflow.operators.joins import skew_aware_join
+from tierflow.operators.partitioning import spread
 from tierflow.plans import gold, jobs
 from tierflow.plans.silver import (
     LISTING_INDEX_COLUMNS,
@@ -381,7 +382,7 @@ def run_frequent_review_apps(spark: SparkSession, data_dir: str, share: float =
 
 def run_review_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the text-only sentiment model on labelled silver reviews, store it, and label them."""
-    silver = _silver_reviews(spark, data_dir).select("translated_review", "sentiment")
+    silver = spread(_silver_reviews(spark, data_dir).select("translated_review", "sentiment"))
     model = train_sentiment_model(silver, fresh_dir(spark, "sentiment-model"))
     return model.transform(labelled_reviews(silver)).select("translated_review", "sentiment",
                                                             "predicted_sentiment")
