@@ -44,7 +44,7 @@ EXACT = {
     "publish_catalog_tables": reports.run_publish_catalog_tables,
 }
 
-SCALES = ("sf0.01",)
+SCALES = ("sf0.01", "odd")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
