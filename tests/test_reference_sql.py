@@ -42,6 +42,7 @@ EXACT = {
     "unparsable_polarity_rows": reports.run_unparsable_polarity_rows,
     "unparsable_listing_dates": reports.run_unparsable_listing_dates,
     "publish_catalog_tables": reports.run_publish_catalog_tables,
+    "category_sentiment": reports.run_category_sentiment,
 }
 
 SCALES = ("sf0.01", "odd")

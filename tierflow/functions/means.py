@@ -74,6 +74,18 @@ def helper_columns(prefix: str) -> list[str]:
     return [f"{prefix}__{p}" for p in ("n", "s", "wide", "nan", "fsum")]
 
 
+def combined_mean_parts(prefix: str) -> list[Column]:
+    """Aggregate expressions that merge per-group parts (from :func:`exact_mean_parts`) into
+    parts of a coarser group, so means can be rolled up without revisiting the rows."""
+    return [
+        F.sum(f"{prefix}__n").alias(f"{prefix}__n"),
+        F.try_sum(f"{prefix}__s").alias(f"{prefix}__s"),
+        F.sum(f"{prefix}__wide").alias(f"{prefix}__wide"),
+        F.sum(f"{prefix}__nan").alias(f"{prefix}__nan"),
+        F.sum(f"{prefix}__fsum").alias(f"{prefix}__fsum"),
+    ]
+
+
 def exact_rounded_mean(df, keys: list[str], measures: dict[str, str]):
     """Group ``df`` by ``keys`` and give, per output name, the exact rounded mean of a column.
 

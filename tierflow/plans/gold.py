@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.means import exact_rounded_mean
+from tierflow.functions.means import combined_mean_parts, exact_mean_parts, exact_mean_result, exact_rounded_mean
 from tierflow.operators.joins import skew_aware_join
 
 def category_rating_order() -> list:
@@ -57,3 +57,30 @@ def app_sentiment_float_mean(apps: DataFrame, reviews: DataFrame) -> DataFrame:
         (F.round(F.avg("sentiment_polarity"), 2) + F.lit(0.0)).alias("avg_sentiment_polarity"),
         (F.round(F.avg("sentiment_subjectivity"), 2) + F.lit(0.0)).alias("avg_sentiment_subjectivity"),
     )
+
+
+SENTIMENT_MEASURES = {
+    "avg_sentiment_polarity": "sentiment_polarity",
+    "avg_sentiment_subjectivity": "sentiment_subjectivity",
+}
+
+
+def category_sentiment(apps: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Mean rounded review polarity and subjectivity per listing category.
+
+    A category's reviews are the silver reviews of the apps listed in it: an app listed under
+    two categories counts in both, an app listed twice under one category counts once there.
+    Reviews are first reduced to integer sums per app (partial aggregation absorbs a very
+    popular app), joined to the distinct (app, category) pairs, and summed per category, so
+    no row-level join happens. ``reviews`` counts the category's review rows. Means are exact,
+    rounded to two decimals half away from zero.
+    """
+    parts = [p for out, col in SENTIMENT_MEASURES.items() for p in exact_mean_parts(col, out)]
+    per_app = (reviews.where(F.col("app").isNotNull()).groupBy("app")
+               .agg(F.count(F.lit(1)).alias("reviews"), *parts))
+    pairs = apps.select("app", "category").where(F.col("app").isNotNull()).distinct()
+    merged = [p for out in SENTIMENT_MEASURES for p in combined_mean_parts(out)]
+    per_category = per_app.join(pairs, "app").groupBy("category").agg(
+        F.sum("reviews").cast("bigint").alias("reviews"), *merged)
+    return per_category.select("category", "reviews",
+                               *[exact_mean_result(o).alias(o) for o in SENTIMENT_MEASURES])

@@ -88,6 +88,11 @@ def run_gold_app_sentiment_float_mean(spark: SparkSession, data_dir: str) -> Dat
     return gold.app_sentiment_float_mean(_silver_apps(spark, data_dir), _silver_reviews(spark, data_dir))
 
 
+def run_category_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review polarity and subjectivity per listing category."""
+    return gold.category_sentiment(_silver_apps(spark, data_dir), _silver_reviews(spark, data_dir))
+
+
 def run_publish_catalog_tables(spark: SparkSession, data_dir: str, database: str = "app_store") -> DataFrame:
     """Publish silver and gold tables in the catalog and count each table read back by name."""
     apps = _silver_apps(spark, data_dir)
