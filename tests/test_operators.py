@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierflow.operators import profiling, sketches
-from tierflow.operators.joins import skew_aware_join
+from tierflow.operators.joins import data_bytes, skew_aware_join
 
 
 @pytest.fixture(scope="module")
@@ -29,10 +29,16 @@ def brute(big, small):
     return out
 
 
-@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
-def test_skew_aware_join_equals_plain_join(spark, skewed, broadcast_rows):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_skew_aware_join_equals_plain_join(spark, skewed, broadcast):
     big, small = skewed
-    got = skew_aware_join(big, small, "k", share=0.1, broadcast_rows=broadcast_rows, salts=4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB" if broadcast else "-1")
+    try:
+        limit = 1 << 20 if broadcast else 0
+        got = skew_aware_join(big, small, "k", share=0.1, salts=4, broadcast_bytes=limit).cache()
+        got.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     want = brute([tuple(r) for r in big.collect()], [tuple(r) for r in small.collect()])
     assert Counter(tuple(r) for r in got.select("k", "n", "s").collect()) == want
 
@@ -77,3 +83,8 @@ def test_value_domains_and_sentinel_rows(spark):
     assert dom == {("raw", "A"), ("raw", "a"), ("raw", None), ("low", "a"), ("low", None)}
     assert profiling.sentinel_rows(df, ["t"]).count() == 1
     assert profiling.any_null_rows(df, ["c", "t"]).count() == 2
+
+
+def test_data_bytes_counts_text_and_fixed_width(spark):
+    df = spark.createDataFrame([("ab", 1), (None, 2), ("\u00e9", None)], "s string, n int")
+    assert data_bytes(df) == 2 + 0 + 2 + 3 * 8
