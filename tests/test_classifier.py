@@ -22,3 +22,14 @@ def test_quality_bound_and_stored_model(spark, data_root):
     per_text = scored.groupBy("translated_review").agg(F.countDistinct("predicted_sentiment").alias("k"))
     assert per_text.where("k > 1").count() == 0
     assert set(r[0] for r in scored.select("predicted_sentiment").distinct().collect()) <= {"Positive", "Neutral", "Negative"}
+
+
+def test_held_out_accuracy(spark, data_root):
+    silver = labelled_reviews(silver_reviews(exports.reviews(spark, f"{data_root}/sf0.01")))
+    fold = F.pmod(F.xxhash64("translated_review"), F.lit(5))
+    model = train_sentiment_model(silver.where(fold != 0))
+    held = model.transform(silver.where(fold == 0))
+    hit = (F.col("sentiment") == F.col("predicted_sentiment")).cast("double")
+    assert held.agg(F.avg(hit)).first()[0] >= 0.8
+    for row in held.groupBy("sentiment").agg(F.avg(hit).alias("acc")).collect():
+        assert row.acc >= 0.6, row
