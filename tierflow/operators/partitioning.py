@@ -13,5 +13,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     over all cores. Inputs that already have enough partitions -- any large table -- are
     returned unchanged, so no shuffle is added at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (such as Spark Connect) keep the input layout
+        return df
+    return df.repartition(target) if current < target else df
