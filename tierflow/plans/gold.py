@@ -78,9 +78,14 @@ def category_sentiment(apps: DataFrame, reviews: DataFrame) -> DataFrame:
     parts = [p for out, col in SENTIMENT_MEASURES.items() for p in exact_mean_parts(col, out)]
     per_app = (reviews.where(F.col("app").isNotNull()).groupBy("app")
                .agg(F.count(F.lit(1)).alias("reviews"), *parts))
-    pairs = apps.select("app", "category").where(F.col("app").isNotNull()).distinct()
+    # Each app's distinct categories, grouped by app so both join sides share one partitioning;
+    # a set holds at most one entry per category value.
+    categories = (apps.where(F.col("app").isNotNull()).groupBy("app")
+                  .agg(F.collect_set(F.struct("category")).alias("__categories")))
     merged = [p for out in SENTIMENT_MEASURES for p in combined_mean_parts(out)]
-    per_category = per_app.join(pairs, "app").groupBy("category").agg(
-        F.sum("reviews").cast("bigint").alias("reviews"), *merged)
+    per_category = (per_app.join(categories, "app")
+                    .select("*", F.inline("__categories"))
+                    .groupBy("category")
+                    .agg(F.sum("reviews").cast("bigint").alias("reviews"), *merged))
     return per_category.select("category", "reviews",
                                *[exact_mean_result(o).alias(o) for o in SENTIMENT_MEASURES])
