@@ -43,6 +43,8 @@ EXACT = {
     "unparsable_listing_dates": reports.run_unparsable_listing_dates,
     "publish_catalog_tables": reports.run_publish_catalog_tables,
     "category_sentiment": reports.run_category_sentiment,
+    "current_listings": reports.run_current_listings,
+    "rating_by_install_bracket": reports.run_rating_by_install_bracket,
 }
 
 SCALES = ("sf0.01", "odd")

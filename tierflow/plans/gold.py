@@ -89,3 +89,28 @@ def category_sentiment(apps: DataFrame, reviews: DataFrame) -> DataFrame:
                     .agg(F.sum("reviews").cast("bigint").alias("reviews"), *merged))
     return per_category.select("category", "reviews",
                                *[exact_mean_result(o).alias(o) for o in SENTIMENT_MEASURES])
+
+
+def current_listings(apps_with_row: DataFrame, row_col: str = "listing_row") -> DataFrame:
+    """The current listing row of every listed app, with the number of rows listing it.
+
+    Exports repeat apps with stale copies (fewer reviews, an older update date) anywhere in
+    file order. The current row has the most reviews, then the latest ``last_updated``, then
+    the highest export row number; NULL ranks below any value. It is chosen with ``max`` over
+    a struct led by those keys -- an ordinary aggregate, so a much-repeated app costs one
+    partial row per task rather than a whole group in one task.
+    """
+    rest = [c for c in apps_with_row.columns if c not in ("app", "reviews", "last_updated", row_col)]
+    ranked = F.struct(F.col("reviews"), F.col("last_updated"), F.col(row_col), *[F.col(c) for c in rest])
+    best = (apps_with_row.where(F.col("app").isNotNull()).groupBy("app")
+            .agg(F.max(ranked).alias("__best"), F.count(F.lit(1)).alias("listings")))
+    cols = [c for c in apps_with_row.columns if c != row_col]
+    return best.select(*[F.col("app") if c == "app" else F.col("__best")[c].alias(c) for c in cols],
+                       F.col("listings").cast("bigint"))
+
+
+def rating_by_install_bracket(apps: DataFrame) -> DataFrame:
+    """Listing rows and exact mean rating per install bracket (``aproximate_installs``)."""
+    parts = exact_mean_parts("rating", "avg_rating")
+    agg = apps.groupBy("aproximate_installs").agg(F.count(F.lit(1)).cast("bigint").alias("listings"), *parts)
+    return agg.select("aproximate_installs", "listings", exact_mean_result("avg_rating").alias("avg_rating"))

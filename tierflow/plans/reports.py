@@ -93,6 +93,17 @@ def run_category_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.category_sentiment(_silver_apps(spark, data_dir), _silver_reviews(spark, data_dir))
 
 
+def run_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current listing row of every listed app, stale copies resolved."""
+    raw = exports.listings(spark, data_dir)
+    return gold.current_listings(silver_apps(raw.withColumn("listing_row", F.col("row_index"))))
+
+
+def run_rating_by_install_bracket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing rows and mean rating per install bracket."""
+    return gold.rating_by_install_bracket(_silver_apps(spark, data_dir))
+
+
 def run_publish_catalog_tables(spark: SparkSession, data_dir: str, database: str = "app_store") -> DataFrame:
     """Publish silver and gold tables in the catalog and count each table read back by name."""
     apps = _silver_apps(spark, data_dir)
