@@ -13,6 +13,8 @@ A Parquet overwrite is not atomic: a job that fails while writing leaves a parti
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +51,17 @@ def layer_views(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet"
     return out
 
 
+def _bare_path(path: str) -> str:
+    """A path without scheme and authority (``hdfs://nn/a/b`` and ``file:/a/b`` give ``/a/b``)."""
+    bare = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*", "", path)
+    bare = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(?=/)", "", bare)
+    return "/" + bare.strip("/")
+
+
 def _refuse_self_overwrite(df: DataFrame, path: str) -> None:
-    target = path.rstrip("/")
-    for f in df.inputFiles():
-        plain = f.split(":", 1)[1] if f.startswith("file:") else f
-        if plain.lstrip("/").startswith(target.lstrip("/") + "/") or f.startswith(target + "/"):
-            raise SelfOverwriteError(f"{path} is read by the rows that would overwrite it")
+    target = _bare_path(path) + "/"
+    if any(_bare_path(f).startswith(target) for f in df.inputFiles()):
+        raise SelfOverwriteError(f"{path} is read by the rows that would overwrite it")
 
 
 def _write(df: DataFrame, path: str, fmt: str, single_file: bool) -> None:
