@@ -88,3 +88,24 @@ def test_value_domains_and_sentinel_rows(spark):
 def test_data_bytes_counts_text_and_fixed_width(spark):
     df = spark.createDataFrame([("ab", 1), (None, 2), ("\u00e9", None)], "s string, n int")
     assert data_bytes(df) == 2 + 0 + 2 + 3 * 8
+
+
+def test_salting_spreads_a_key_holding_a_third_of_the_rows(spark):
+    # Made-up skew: one key holds a third of 6,000 rows; the small side repeats it twice.
+    big = spark.createDataFrame([("hot" if i % 3 == 0 else f"k{i % 500}", i) for i in range(6000)], "k string, n int")
+    small = spark.createDataFrame([("hot", 1), ("hot", 2)] + [(f"k{i}", i) for i in range(500)], "k string, s int")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold",
+                                            "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        joined = skew_aware_join(big, small, "k", share=0.05, salts=16, broadcast_bytes=0)
+        sizes = [r[1] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        plain = [r[1] for r in big.join(small, "k").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == sum(plain) == 4000 + 4000
+    assert max(plain) >= 4000            # without salting one task gets every hot pair
+    assert max(sizes) < 0.25 * sum(sizes)
