@@ -109,3 +109,9 @@ def test_salting_spreads_a_key_holding_a_third_of_the_rows(spark):
     assert sum(sizes) == sum(plain) == 4000 + 4000
     assert max(plain) >= 4000            # without salting one task gets every hot pair
     assert max(sizes) < 0.25 * sum(sizes)
+
+
+def test_heavy_hitters_below_the_sketch_minimum(spark):
+    df = spark.createDataFrame([("a",)] * 3 + [(f"x{i}",) for i in range(997)], "app string")
+    got = {r.app: r.n for r in sketches.heavy_hitters(df, "app", 0.00015, "n").collect()}
+    assert got["a"] == 3 and len(got) == 998

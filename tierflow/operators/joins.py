@@ -47,7 +47,7 @@ def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> list:
     Uses the frequent-items sketch: each task keeps at most ``1 / share`` counters and the
     merged summary has the same bound, so what reaches the driver is bounded.
     """
-    row = df.select(key).stat.freqItems([key], share).first()
+    row = df.select(key).stat.freqItems([key], max(share, 1e-4)).first()
     return [v for v in (row[0] or []) if v is not None]
 
 

@@ -7,9 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Smallest support Spark's frequent-items sketch accepts.
+MIN_SUPPORT = 1e-4
+
 
 def approx_distinct_per_group(df: DataFrame, key: str, col: str, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct non-NULL ``col`` values per ``key`` (HyperLogLog++).
@@ -47,21 +50,23 @@ def heavy_hitters(df: DataFrame, col: str, share: float, count_name: str = "coun
     from one grouped scan in which all other rows fall into a single bucket. Every value with
     at least ``share`` of the rows is returned and none with less. NULL is never returned.
     """
+    if share / 2 < MIN_SUPPORT:
+        # The sketch cannot go below its minimum support; count every value instead.
+        counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
+        cutoff = df.agg(F.count(F.lit(1))).first()[0] * share
+        return (counts.where(F.col(col).isNotNull() & (F.col(count_name) >= F.lit(cutoff)))
+                .select(col, F.col(count_name).cast("bigint").alias(count_name)))
     row = df.select(col).stat.freqItems([col], share / 2).first()
     cands = [v for v in (row[0] or []) if v is not None]
     if not cands:
         return df.sparkSession.createDataFrame([], df.select(col).schema.add(count_name, "bigint"))
     bucket = F.when(F.col(col).isin(cands), F.col(col))
     counts = df.select(bucket.alias(col)).groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
-    total = F.sum(count_name).over(_whole())
+    # At most 2 / share + 1 rows reach this window (the candidates and one bucket for the rest).
+    total = F.sum(count_name).over(Window.partitionBy())
     return (
         counts.withColumn("__total", total)
         .where(F.col(col).isNotNull() & (F.col(count_name) >= F.col("__total") * F.lit(share)))
         .select(col, F.col(count_name).cast("bigint").alias(count_name))
     )
 
-
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy()

@@ -29,7 +29,8 @@ def read_csv_records(
 
     Without a ``schema`` every column is a string named as in the header, and no inference
     pass over the data is made; ``bigint_columns`` are then cast to bigint (such as the
-    exporter's row index).
+    exporter's row index). A malformed record (such as an unclosed quote) fails the read
+    instead of being stored altered.
     """
     reader = (
         spark.read.option("header", True)
