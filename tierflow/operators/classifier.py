@@ -1,7 +1,8 @@
 """Predicting the supplied sentiment label of a review from its text alone.
 
 A Spark ML pipeline: lower-cased word tokens plus word pairs, hashed term counts, and a
-multinomial naive Bayes model. Training is one distributed pass (per-label term sums), so it
+multinomial naive Bayes model. The label set is fixed, so labels are indexed by an
+expression rather than a fitted indexer. Training is one distributed pass (per-label term sums), so it
 scales with the reviews; the fitted pipeline is saved so later reviews, which arrive without
 scores, can be labelled with :func:`load_model` and ``transform``. The prediction is a pure
 function of the text, so equal texts get equal labels.
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +29,12 @@ def sentiment_pipeline(text: str = "translated_review", label: str = "sentiment"
     pairs = NGram(n=2, inputCol="__tokens", outputCol="__pairs")
     terms = SQLTransformer(statement="SELECT *, concat(__tokens, __pairs) AS __terms FROM __THIS__")
     tf = HashingTF(inputCol="__terms", outputCol="__features", numFeatures=1 << FEATURE_BITS)
-    index = StringIndexer(inputCol=label, outputCol="__label", stringOrderType="alphabetAsc",
-                          handleInvalid="keep")
+    names = sorted(labels)
+    cases = " ".join(f"WHEN `{label}` = '{n}' THEN {float(i)}" for i, n in enumerate(names))
+    index = SQLTransformer(statement=f"SELECT *, CASE {cases} END AS __label FROM __THIS__")
     nb = NaiveBayes(featuresCol="__features", labelCol="__label", predictionCol="__prediction",
                     modelType="multinomial", smoothing=1.0)
-    back = IndexToString(inputCol="__prediction", outputCol=prediction, labels=sorted(labels))
+    back = IndexToString(inputCol="__prediction", outputCol=prediction, labels=names)
     drop = SQLTransformer(statement=(
         "SELECT * EXCEPT (__tokens, __pairs, __terms, __features, __label, __prediction, "
         "rawPrediction, probability) FROM __THIS__"))
