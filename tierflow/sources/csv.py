@@ -49,10 +49,14 @@ def read_csv_records(
     return df.withColumns(casts) if casts else df
 
 
-def read_csv_lines(spark: SparkSession, path: str | list[str], infer: bool = True) -> DataFrame:
+def read_csv_lines(spark: SparkSession, path: str | list[str], infer: bool = True,
+                   schema: StructType | str | None = None) -> DataFrame:
     """Read CSV one record per line with header, type inference and backslash escapes.
 
     A field whose text holds a doubled quote followed by a comma splits there, shifting later
-    fields one place right; a line break inside a field starts a new record.
+    fields one place right; a line break inside a field starts a new record. Inference costs
+    an extra pass over the files; an explicit ``schema`` avoids it.
     """
+    if schema is not None:
+        return spark.read.csv(path, header=True, schema=schema)
     return spark.read.csv(path, header=True, inferSchema=infer)
