@@ -88,6 +88,7 @@ def test_failed_stop_rule_halts_before_next_layer(spark, landing):
     at = LayerPaths(root)
     assert stored_schema(spark, at.path("silver", "user_reviews")) is not None
     assert stored_schema(spark, at.path("gold", "category_rating")) is None
+    assert {r.layer for r in stored_row_counts(spark, root).collect()} == {"bronze", "silver"}
 
 
 def _copy(src: Path, dst: Path):

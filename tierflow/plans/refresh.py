@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tierflow.operators.quality import load_rules, quality_gate
 from tierflow.plans import jobs
 from tierflow.plans.bronze import ingest_apps, ingest_reviews
-from tierflow.sources.tables import table_scan
+from tierflow.sources.tables import stored_schema, table_scan
 
 
 @dataclass(frozen=True)
@@ -74,11 +74,16 @@ def refresh_layers(
 
 
 def stored_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """``(layer, table_name, row_count)`` for every stored layer table below ``root``."""
+    """``(layer, table_name, row_count)`` for every stored layer table below ``root``.
+
+    Tables a stopped run never wrote are absent.
+    """
     at = LayerPaths(root)
-    out = None
+    out = spark.createDataFrame([], "layer string, table_name string, row_count bigint")
     for layer, table in TABLES:
+        if stored_schema(spark, at.path(layer, table)) is None:
+            continue
         one = table_scan(spark, at.path(layer, table)).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), F.col("row_count").cast("bigint"))
-        out = one if out is None else out.unionByName(one)
+        out = out.unionByName(one)
     return out
