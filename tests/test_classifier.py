@@ -33,3 +33,12 @@ def test_held_out_accuracy(spark, data_root):
     assert held.agg(F.avg(hit)).first()[0] >= 0.8
     for row in held.groupBy("sentiment").agg(F.avg(hit).alias("acc")).collect():
         assert row.acc >= 0.6, row
+
+
+def test_word_pairs_option(spark):
+    # Made-up reviews.
+    rows = [("great app love it", "Positive"), ("awful crash again", "Negative"), ("it is ok", "Neutral")] * 5
+    df = spark.createDataFrame(rows, "translated_review string, sentiment string")
+    model = train_sentiment_model(df, word_pairs=True)
+    got = {r.translated_review: r.predicted_sentiment for r in model.transform(df).collect()}
+    assert got == {t: s for t, s in rows}
