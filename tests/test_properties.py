@@ -52,3 +52,21 @@ def test_reports_do_not_depend_on_partitioning(spark, data_root):
         results.append((sorted(map(str, gold.category_rating(apps).collect())),
                         sorted(map(str, gold.app_sentiment(apps, reviews).collect()))))
     assert results[0] == results[1]
+
+
+keys = st.one_of(st.none(), st.sampled_from(["hot", "a", "b", "c", "A", "hot "]))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(keys, min_size=0, max_size=60), st.lists(keys, min_size=0, max_size=8), st.booleans())
+def test_skew_aware_join_pairs_every_match(spark, big_keys, small_keys, salted):
+    from collections import Counter
+
+    from tierflow.operators.joins import skew_aware_join
+
+    big = spark.createDataFrame([(k, i) for i, k in enumerate(big_keys + ["hot"] * 30)], "k string, n int")
+    small = spark.createDataFrame([(k, j) for j, k in enumerate(small_keys)], "k string, s int")
+    got = skew_aware_join(big, small, "k", share=0.2, salts=3, broadcast_bytes=0 if salted else 1 << 20)
+    want = Counter((k, i, j) for i, k in enumerate(big_keys + ["hot"] * 30)
+                   for j, k2 in enumerate(small_keys) if k is not None and k == k2)
+    assert Counter(tuple(r) for r in got.select("k", "n", "s").collect()) == want
