@@ -2,11 +2,12 @@
 
 A Spark ML pipeline: lower-cased word tokens (optionally plus word pairs), hashed term counts,
 and a multinomial naive Bayes model. Word pairs add about one point of accuracy on the review
-exports (98.6 against 97.6 percent) for twice the work, so they are off by default. The label set is fixed, so labels are indexed by an
-expression rather than a fitted indexer. Training is one distributed pass (per-label term sums), so it
-scales with the reviews; the fitted pipeline is saved so later reviews, which arrive without
-scores, can be labelled with :func:`load_model` and ``transform``. The prediction is a pure
-function of the text, so equal texts get equal labels.
+exports (98.6 against 97.6 percent) for twice the work, so they are off by default. The label
+set is fixed, so labels are indexed by an expression rather than a fitted indexer. Training is
+one distributed pass (per-label term sums), so it scales with the reviews; the fitted pipeline
+is saved so later reviews, which arrive without scores, can be labelled with :func:`load_model`
+and ``transform``. The prediction is a pure function of the text, so equal texts get equal
+labels.
 """
 
 from __future__ import annotations

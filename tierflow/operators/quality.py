@@ -210,7 +210,8 @@ def _observe_table(df: DataFrame, rules: list[Rule], previous: DataFrame | None)
     aggs = [F.count(F.lit(1)).alias("__rows")] + [_scan_expression(df, r).alias(f"__r{r.rule_id}") for r in scan]
     stats = df.agg(*aggs).first().asDict()
     rows = stats["__rows"]
-    prev_rows = previous.count() if previous is not None and any(r.check_name == "same_row_count" for r in rules) else None
+    wants_previous = any(r.check_name == "same_row_count" for r in rules)
+    prev_rows = previous.count() if previous is not None and wants_previous else None
     for r in rules:
         t = r.threshold
         needs_col = r.check_name in _SCAN_CHECKS or r.check_name == "duplicate_keys"
