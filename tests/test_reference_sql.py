@@ -48,6 +48,7 @@ EXACT = {
     "silver_quality_gate": reports.run_silver_quality_gate,
     "gold_quality_gate": reports.run_gold_quality_gate,
     "rating_by_install_bracket": reports.run_rating_by_install_bracket,
+    "paid_price_by_category": reports.run_paid_price_by_category,
 }
 
 SCALES = ("sf0.01", "odd")

@@ -114,3 +114,16 @@ def rating_by_install_bracket(apps: DataFrame) -> DataFrame:
     parts = exact_mean_parts("rating", "avg_rating")
     agg = apps.groupBy("aproximate_installs").agg(F.count(F.lit(1)).cast("bigint").alias("listings"), *parts)
     return agg.select("aproximate_installs", "listings", exact_mean_result("avg_rating").alias("avg_rating"))
+
+
+def paid_price_by_category(apps: DataFrame) -> DataFrame:
+    """Per category: listing rows, rows of paid apps (``type`` exactly ``Paid``), and the exact
+    mean price of the paid rows that have a price, rounded to two decimals half away from zero."""
+    paid = F.col("type") == F.lit("Paid")
+    parts = exact_mean_parts(F.when(paid, F.col("price")), "avg_paid_price")
+    agg = apps.groupBy("category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("listings"),
+        F.count_if(F.coalesce(paid, F.lit(False))).cast("bigint").alias("paid_listings"),
+        *parts)
+    return agg.select("category", "listings", "paid_listings",
+                      exact_mean_result("avg_paid_price").alias("avg_paid_price"))

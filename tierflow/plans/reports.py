@@ -104,6 +104,11 @@ def run_rating_by_install_bracket(spark: SparkSession, data_dir: str) -> DataFra
     return gold.rating_by_install_bracket(_silver_apps(spark, data_dir))
 
 
+def run_paid_price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing rows, paid rows and mean paid price per category."""
+    return gold.paid_price_by_category(_silver_apps(spark, data_dir))
+
+
 def run_publish_catalog_tables(spark: SparkSession, data_dir: str, database: str = "app_store") -> DataFrame:
     """Publish silver and gold tables in the catalog and count each table read back by name."""
     apps = _silver_apps(spark, data_dir)
