@@ -70,3 +70,37 @@ def test_skew_aware_join_pairs_every_match(spark, big_keys, small_keys, salted):
     want = Counter((k, i, j) for i, k in enumerate(big_keys + ["hot"] * 30)
                    for j, k2 in enumerate(small_keys) if k is not None and k == k2)
     assert Counter(tuple(r) for r in got.select("k", "n", "s").collect()) == want
+
+
+number_texts = st.one_of(
+    st.text(alphabet="0123456789.+-eE nNaIiFfTtYy", max_size=10),
+    st.sampled_from(["nan", "NaN", "-inf", "Infinity", " 0.55 ", "-0.25", "1e-40", "1e40", "0.44999999999999996"]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(number_texts, min_size=1, max_size=60))
+def test_number_grammar_agrees_with_duckdb(spark, texts):
+    import duckdb
+
+    from tierflow.functions.numbers import text_to_double
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [(r[0], r[1]) for r in df.orderBy("i").select(text_to_double("t"), round_text_half_away(F.col("t"), 1)).collect()]
+    dec = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    special = "[+-]?inf(inity)?|nan"
+    con = duckdb.connect()
+    con.execute("CREATE TABLE x (i INTEGER, t VARCHAR)")
+    con.executemany("INSERT INTO x VALUES (?, ?)", list(enumerate(texts)))
+    want = con.execute(f"""
+      SELECT
+        CASE WHEN regexp_full_match(trim(t), '{dec}') THEN TRY_CAST(trim(t) AS DOUBLE)
+             WHEN regexp_full_match(lower(trim(t)), '{special}') THEN TRY_CAST(lower(trim(t)) AS DOUBLE) END,
+        CASE WHEN regexp_full_match(trim(t), '{dec}')
+               THEN coalesce(CAST(round(TRY_CAST(trim(t) AS DECIMAL(38, 18)), 1) AS DOUBLE),
+                             round(TRY_CAST(trim(t) AS DOUBLE), 1)) + 0.0
+             WHEN regexp_full_match(lower(trim(t)), '{special}') THEN TRY_CAST(lower(trim(t)) AS DOUBLE) END
+      FROM x ORDER BY i""").fetchall()
+    norm = [tuple("NaN" if isinstance(v, float) and v != v else v for v in row) for row in got]
+    norm_want = [tuple("NaN" if isinstance(v, float) and v != v else v for v in row) for row in want]
+    assert norm == norm_want, [(t, a, b) for t, a, b in zip(texts, norm, norm_want) if a != b]
