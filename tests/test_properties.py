@@ -104,3 +104,29 @@ def test_number_grammar_agrees_with_duckdb(spark, texts):
     norm = [tuple("NaN" if isinstance(v, float) and v != v else v for v in row) for row in got]
     norm_want = [tuple("NaN" if isinstance(v, float) and v != v else v for v in row) for row in want]
     assert norm == norm_want, [(t, a, b) for t, a, b in zip(texts, norm, norm_want) if a != b]
+
+
+def test_long_dates_agree_with_duckdb(spark):
+    import random
+
+    import duckdb
+
+    from tierflow.functions.dates import MONTH_NAMES, long_date_to_date
+
+    rng = random.Random(3)
+    texts = []
+    for _ in range(800):
+        month = rng.choice(MONTH_NAMES + ("Jan", "Sept", "january"))
+        day = rng.choice([str(rng.randint(0, 39)), f"{rng.randint(0, 39):02d}"])
+        year = rng.choice([str(rng.randint(2010, 2020)), f"{rng.randint(0, 9999):04d}", str(rng.randint(0, 999))])
+        texts.append(f"{month} {day}, {year}")
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(long_date_to_date("t")).collect()]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE x (i INTEGER, t VARCHAR)")
+    con.executemany("INSERT INTO x VALUES (?, ?)", list(enumerate(texts)))
+    pattern = "(" + "|".join(MONTH_NAMES) + ") [0-9]{1,2}, [0-9]{4}"
+    want = [r[0] for r in con.execute(
+        f"SELECT CASE WHEN regexp_full_match(t, '{pattern}') THEN CAST(TRY_STRPTIME(t, '%B %d, %Y') AS DATE) END "
+        "FROM x ORDER BY i").fetchall()]
+    assert got == want
