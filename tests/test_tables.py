@@ -75,3 +75,18 @@ def test_publish_table_replaces_on_republish(spark):
     publish_table(spark.createDataFrame([(1,), (2,)], "id int"), "t_pub", "tierflow_test_db", loc)
     name = publish_table(spark.createDataFrame([(3,)], "id int"), "t_pub", "tierflow_test_db", loc)
     assert rows(spark.table(name)) == [(3,)]
+
+
+def test_file_manifest_counts_records_per_file(spark, tmp_path):
+    from tierflow.sources.manifest import file_manifest
+
+    # Made-up landing files: a quoted line break, a header-only file.
+    (tmp_path / "a.csv").write_text('k,t\n1,"two\nlines"\n2,x\n', encoding="utf-8")
+    (tmp_path / "b.csv").write_text("k,t\n", encoding="utf-8")
+    (tmp_path / "notes.txt").write_text("ignored", encoding="utf-8")
+    got = {r.file_name: r.records for r in file_manifest(spark, str(tmp_path)).collect()}
+    assert got == {"a.csv": 2, "b.csv": 0}
+    table = fresh_dir(spark, "t-manifest")
+    spark.range(10).repartition(3).write.parquet(table)
+    counts = [r.records for r in file_manifest(spark, table, fmt="parquet").collect()]
+    assert sum(counts) == 10 and len(counts) == 3
