@@ -3,7 +3,7 @@
 A Spark ML pipeline: lower-cased word tokens (optionally plus word pairs), hashed term counts,
 and a multinomial naive Bayes model. Word pairs add about one point of accuracy on the review
 exports (98.6 against 97.6 percent) for twice the work, so they are off by default. The label
-set is fixed, so labels are indexed by an expression rather than a fitted indexer. Training is
+set is fixed, so labels are indexed by an expression with label metadata, not a fitted indexer. Training is
 one distributed pass (per-label term sums), so it scales with the reviews; the fitted pipeline
 is saved so later reviews, which arrive without scores, can be labelled with :func:`load_model`
 and ``transform``. The prediction is a pure function of the text, so equal texts get equal
@@ -27,7 +27,8 @@ FEATURE_BITS = 18
 def sentiment_pipeline(text: str = "translated_review", label: str = "sentiment",
                        prediction: str = "predicted_sentiment", labels: Sequence[str] = LABELS,
                        word_pairs: bool = False) -> Pipeline:
-    """Unfitted pipeline from ``text`` to ``prediction`` (one of ``labels``)."""
+    """Unfitted pipeline from ``text`` to ``prediction`` (one of ``labels``); it is fitted on
+    rows prepared by :func:`with_label_index`."""
     tokens = RegexTokenizer(inputCol=text, outputCol="__tokens", pattern=r"[^\p{L}\p{N}']+", toLowercase=True)
     if word_pairs:
         pairs = NGram(n=2, inputCol="__tokens", outputCol="__pairs")
@@ -37,15 +38,28 @@ def sentiment_pipeline(text: str = "translated_review", label: str = "sentiment"
         terms = SQLTransformer(statement="SELECT *, __tokens AS __terms FROM __THIS__")
     tf = HashingTF(inputCol="__terms", outputCol="__features", numFeatures=1 << FEATURE_BITS)
     names = sorted(labels)
-    cases = " ".join(f"WHEN `{label}` = '{n}' THEN {float(i)}" for i, n in enumerate(names))
-    index = SQLTransformer(statement=f"SELECT *, CASE {cases} END AS __label FROM __THIS__")
     nb = NaiveBayes(featuresCol="__features", labelCol="__label", predictionCol="__prediction",
                     modelType="multinomial", smoothing=1.0)
     back = IndexToString(inputCol="__prediction", outputCol=prediction, labels=names)
     drop = SQLTransformer(statement=(
-        "SELECT * EXCEPT (__tokens, __pairs, __terms, __features, __label, __prediction, "
+        "SELECT * EXCEPT (__tokens, __pairs, __terms, __features, __prediction, "
         "rawPrediction, probability) FROM __THIS__"))
-    return Pipeline(stages=[tokens, pairs, terms, tf, index, nb, back, drop])
+    return Pipeline(stages=[tokens, pairs, terms, tf, nb, back, drop])
+
+
+def with_label_index(reviews: DataFrame, label: str = "sentiment", labels: Sequence[str] = LABELS) -> DataFrame:
+    """Add ``__label``, the position of ``label`` among the sorted ``labels``, for training.
+
+    The column carries nominal-attribute metadata naming the labels, so the model learns the
+    number of classes from the schema instead of a pass over the data.
+    """
+    names = sorted(labels)
+    index = None
+    for i, n in enumerate(names):
+        cond = F.col(label) == F.lit(n)
+        index = F.when(cond, F.lit(float(i))) if index is None else index.when(cond, F.lit(float(i)))
+    meta = {"ml_attr": {"name": "__label", "type": "nominal", "vals": names}}
+    return reviews.withColumn("__label", index.alias("__label", metadata=meta))
 
 
 def labelled_reviews(reviews: DataFrame, label: str = "sentiment", labels: Sequence[str] = LABELS) -> DataFrame:
@@ -55,7 +69,7 @@ def labelled_reviews(reviews: DataFrame, label: str = "sentiment", labels: Seque
 
 def train_sentiment_model(reviews: DataFrame, path: str | None = None, word_pairs: bool = False) -> PipelineModel:
     """Fit the pipeline on labelled reviews and, when ``path`` is given, save it there."""
-    model = sentiment_pipeline(word_pairs=word_pairs).fit(labelled_reviews(reviews))
+    model = sentiment_pipeline(word_pairs=word_pairs).fit(with_label_index(labelled_reviews(reviews)))
     if path is not None:
         model.write().overwrite().save(path)
     return model
