@@ -35,12 +35,15 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--data", required=True, help="folder holding app_listings, app_reviews, quality_rules")
     q.add_argument("--out", help="write the result here as Parquet; print it otherwise")
     sub.add_parser("list", help="list the reports")
+    for p in (r, q):
+        p.add_argument("--spark-ui", action="store_true", help="serve Spark's web UI (off for batch runs)")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(report_names()))
         return 0
-    spark = SparkSession.builder.appName(f"tierflow-{args.command}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"tierflow-{args.command}")
+             .config("spark.ui.enabled", "true" if args.spark_ui else "false").getOrCreate())
     if args.command == "refresh":
         try:
             gates = refresh_layers(spark, args.apps, args.reviews, spark.read.parquet(args.rules), args.root)
