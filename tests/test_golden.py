@@ -137,3 +137,21 @@ def test_strict_typing_rejects_what_lenient_typing_nulls(spark, column, text):
 def test_installs_beyond_32_bits_are_null(spark):
     df = spark.createDataFrame([("A", "5,000,000,000+"), ("B", "+"), ("C", " 10+")], ["app", "installs"])
     assert [r.aproximate_installs for r in silver_apps(df).orderBy("app").collect()] == [None, None, None]
+
+
+def test_stored_category_rating_keeps_rank_order(spark, data_root):
+    from tierflow.plans.jobs import store_category_rating
+    from tierflow.session import fresh_dir
+    from tierflow.sources import exports
+    from tierflow.sources.tables import table_scan
+
+    path = fresh_dir(spark, "t-rank")
+    store_category_rating(spark, silver_apps(exports.listings(spark, f"{data_root}/odd")), path)
+    stored = [tuple(r) for r in table_scan(spark, path).collect()]   # file order, no sort
+
+    def key(row):
+        category, value = row
+        rank = (2, 0.0) if value is None else (0, 0.0) if math.isnan(value) else (1, -value)
+        return (rank, category is not None, category or "")
+
+    assert stored == sorted(stored, key=key)
