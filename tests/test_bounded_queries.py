@@ -49,3 +49,19 @@ def test_review_preview_is_drawn_from_the_input(spark, data_dir):
     assert sum(got.values()) == 50
     full = Counter(tuple(r) for r in reports.exports.reviews(spark, data_dir).collect())
     assert all(full[row] >= n for row, n in got.items())
+
+
+def test_review_length_profile_within_rank_bound(spark, data_dir):
+    silver = reports._silver_reviews(spark, data_dir)
+    lengths = defaultdict(list)
+    for r in silver.select("sentiment", F.char_length("translated_review").alias("n")).collect():
+        lengths[r.sentiment].append(r.n)
+    got = {r.sentiment: r for r in reports.run_review_length_profile(spark, data_dir).collect()}
+    assert got.keys() == lengths.keys()
+    for label, vals in lengths.items():
+        vals.sort()
+        n = len(vals)
+        assert got[label].reviews == n and got[label].longest == vals[-1]
+        for q, v in ((0.5, got[label].p50), (0.9, got[label].p90)):
+            positions = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= math.ceil(0.01 * n)

@@ -109,6 +109,18 @@ def run_paid_price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.paid_price_by_category(_silver_apps(spark, data_dir))
 
 
+def run_review_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver review text lengths per supplied label: rows, approximate median and 90th
+    percentile, and the exact longest text, in Unicode code points."""
+    lengths = _silver_reviews(spark, data_dir).select(
+        "sentiment", F.char_length("translated_review").cast("double").alias("review_chars"))
+    quantiles = sketches.approx_quantiles_per_group(lengths, "sentiment", "review_chars", (0.5, 0.9), ("p50", "p90"))
+    totals = lengths.groupBy("sentiment").agg(F.count(F.lit(1)).alias("reviews"),
+                                              F.max("review_chars").cast("bigint").alias("longest"))
+    return totals.join(quantiles, "sentiment").select(
+        "sentiment", "reviews", F.col("p50").cast("bigint"), F.col("p90").cast("bigint"), "longest")
+
+
 def run_publish_catalog_tables(spark: SparkSession, data_dir: str, database: str = "app_store") -> DataFrame:
     """Publish silver and gold tables in the catalog and count each table read back by name."""
     apps = _silver_apps(spark, data_dir)
