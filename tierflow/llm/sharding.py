@@ -110,9 +110,9 @@ def shard_documents(docs: DataFrame, shards: int = 16, parts_per_shard: int = 16
     })
     sizes = stored(keyed.select(F.col("_key").alias("key"), "size"), "shard-sizes")
     borders = find_splitters(sizes, shards)
-    # Even cuts of the key range inside the shards, so that no task sorts a whole shard.
-    cuts = {KEY_MIN + (i << 64) // (shards * parts_per_shard) for i in range(shards * parts_per_shard)}
-    edges = sorted(cuts | set(borders))
+    # Cuts inside the shards, at near even bytes too, so that no task sorts a whole shard.
+    cuts = find_splitters(sizes, shards * parts_per_shard, tolerance=0.25)
+    edges = sorted({KEY_MIN, *cuts, *borders})
     part = F.expr(f"size(filter(array({','.join(f'{_literal(x)}' for x in edges)}), x -> x <= _key))")
     shard = F.expr(f"size(filter(array({','.join(f'{_literal(x)}' for x in borders)}), x -> x <= _key))")
 
