@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tierflow.llm.words import scramble, window_hashes, word_hashes, word_list
 
 WINDOW = 13
-ROUNDS = 3
+ROUNDS = 2
 TEXT_PER_GROUP = 8 << 20
 NONE = np.uint64(2**64 - 1)
 POSTINGS = pa.schema([("part", pa.int32()), ("known", pa.bool_()), ("keys", pa.binary()),
@@ -94,7 +94,7 @@ def symbol_runs(hashes: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, n
 
 def _tags(text_mark: int, first: np.ndarray, count: np.ndarray | int) -> np.ndarray:
     """Start and length of runs of windows, marked with the text they belong to."""
-    return (np.int64(text_mark) << 44) | (first.astype(np.int64) << 12) | count
+    return (np.int64(text_mark & 0x7FFFF) << 44) | (first.astype(np.int64) << 16) | count
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -115,12 +115,31 @@ def _rows(part, known, keys, docs, tags, parts):
     """Rows of blocks, one for each part that is addressed."""
     order = np.argsort(part, kind="stable")
     bounds = np.searchsorted(part[order], np.arange(parts + 1))
-    rows = [(p, known, *[_planes(x[order[a:b]]) for x in (keys, docs, tags)])
+    rows = [(p, known, *[_planes(x[order[a:b]] if len(x) else x) for x in (keys, docs, tags)])
             for p, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if b > a]
     columns = zip(*rows, strict=True) if rows else [[]] * 5
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, POSTINGS, strict=True)], schema=POSTINGS)
 
 
+def _joined(docs: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same windows in as few runs as possible, sorted by document and start."""
+    order = np.lexsort((tags, docs))
+    docs, tags = docs[order], tags[order]
+    if not len(docs):
+        return docs, tags
+    place, count = tags >> 16, tags & 0xFFFF
+    follows = (docs[1:] == docs[:-1]) & (place[1:] == place[:-1] + count[:-1])
+    follows &= place[1:] >> 12 == place[:-1] >> 12  # bounds the length of a run
+    first = np.flatnonzero(np.append(True, ~follows))
+    return docs[first], (place[first] << 16) | np.add.reduceat(count, first)
+
+
+def _known(docs: np.ndarray, tags: np.ndarray, parts: int) -> pa.Table:
+    """Answers on their way to the documents' parts; they need no keys."""
+    docs, tags = _joined(docs, tags)
+    return _rows(_doc_part(docs, parts), True, docs[:0].view(np.uint64), docs, tags, parts)
+
+
 def _same_as_before(*columns) -> np.ndarray:
     equal = np.ones(max(len(columns[0]) - 1, 0), bool)
     for x in columns:
@@ -155,7 +174,7 @@ def _post(keys, docs, tags, parts: int, later_only: bool):
     send = ~hit | ~_same_as_before(keys)
     part = ((keys[send] >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
     yield _rows(part, False, keys[send], docs[send], tags[send], parts)
-    yield _rows(_doc_part(docs[hit], parts), True, keys[hit], docs[hit], tags[hit], parts)
+    yield _known(docs[hit], tags[hit], parts)
 
 
 def _answers(postings: DataFrame, parts: int, later_only: bool) -> DataFrame:
@@ -168,7 +187,7 @@ def _answers(postings: DataFrame, parts: int, later_only: bool) -> DataFrame:
             _numbers(asked["keys"], np.uint64), _numbers(asked["docs"], np.int64),
             _numbers(asked["tags"], np.int64), later_only,
         )
-        found = _rows(_doc_part(docs[hit], parts), True, keys[hit], docs[hit], tags[hit], parts)
+        found = _known(docs[hit], tags[hit], parts)
         return pa.concat_tables([known.cast(POSTINGS), found])
 
     return postings.groupBy("part").applyInArrow(answer, POSTINGS_SQL).drop("known", "keys")
@@ -187,9 +206,9 @@ def _covered(tags: np.ndarray | None, text_mark: int, n: int) -> np.ndarray:
     edges = np.zeros(n + 1, np.int64)
     if tags is not None and n:
         tags = tags[(tags >> 44) == text_mark]
-        first = np.minimum((tags >> 12) & 0xFFFFFFFF, n)
+        first = np.minimum((tags >> 16) & 0xFFFFFFF, n)
         np.add.at(edges, first, 1)
-        np.add.at(edges, np.minimum(first + (tags & 0xFFF), n), -1)
+        np.add.at(edges, np.minimum(first + (tags & 0xFFFF), n), -1)
     return np.cumsum(edges[:-1]) > 0
 
 
@@ -227,9 +246,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def _open_symbols(keys, ids, tags):
         undecided = keys == NONE
         named = ~undecided
-        tables = [*_post(keys[named], ids[named], tags[named], parts, False), _rows(
-            _doc_part(ids[undecided], parts), True, keys[undecided], ids[undecided], tags[undecided], parts
-        )]
+        tables = [*_post(keys[named], ids[named], tags[named], parts, False),
+                  _known(ids[undecided], tags[undecided], parts)]
         for table in tables:
             yield from table.to_batches()
 
