@@ -28,6 +28,10 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(text, GAP), lambda w: w != "")
 
 
+def short_words(words: Column) -> Column:
+    return F.filter(words, lambda w: F.length(w).between(1, 4))
+
+
 def repeated_words(words: Column) -> Column:
     """Words inside windows of eight words that occur twice or more, each counted once."""
     hashes = F.transform(words, lambda w: F.xxhash64(w))
@@ -60,11 +64,11 @@ def repeated_words(words: Column) -> Column:
 
 def class_counts(text: Column) -> Column:
     """Characters per class: capitals, digits, symbols, other marks, white space, all others."""
-    marked = F.regexp_replace(text, r"[\p{L}\p{M}&&[^\p{Lu}]]+", "")
-    return bind(marked, lambda m: F.array(
-        *[F.regexp_count(m, F.lit(c)).cast("double") for c in CLASSES],
-        (F.length(text) - F.length(m)).cast("double"),
-    ))
+    marked = F.regexp_replace(text, r"\p{Ll}+", "")  # most characters; the others are few
+    counts = bind(marked, lambda m: F.array(*[F.regexp_count(m, F.lit(c)).cast("double") for c in CLASSES]))
+    return bind(counts, lambda c: F.concat(c, F.array(
+        F.length(text) - F.aggregate(c, F.lit(0.0), lambda s, v: s + v)
+    )))
 
 
 def divergence(a: Column, b: Column) -> Column:
@@ -93,8 +97,10 @@ def language_profiles(docs: DataFrame, common_words: int = 24, least_words: int
     words in all have no profile, nor have documents without a language.
     """
     known = docs.where("lang is not null and text is not null")
-    short = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<=^|\s)\p{L}{1,4}(?=\s|$)"), F.lit(0))
-    counts = known.select("lang", F.explode(short).alias("word")).groupBy("lang", "word").count()
+    counts = (
+        known.select("lang", F.explode(short_words(F.split("text", GAP))).alias("word"))
+        .groupBy("lang", F.lower("word").alias("word")).count().where(F.col("word").rlike(r"^\p{L}+$"))
+    )
     rank = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     top = (
         counts.withColumns({
@@ -105,8 +111,7 @@ def language_profiles(docs: DataFrame, common_words: int = 24, least_words: int
         .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
     )
     n = len(CLASSES) + 1
-    sums = known.select("lang", F.length(F.regexp_replace("text", GAP, "")).alias("chars"),
-                        F.size(words_of(F.col("text"))).alias("words"),
+    sums = known.select("lang", F.size(F.split("text", GAP)).alias("words"),
                         class_counts(F.col("text")).alias("c")).groupBy("lang").agg(
         F.sum("words").cast("double").alias("words"),
         F.array(*[F.sum(F.get("c", F.lit(i))) for i in range(n)]).alias("class_reference"),
@@ -120,11 +125,11 @@ def language_profiles(docs: DataFrame, common_words: int = 24, least_words: int
     )
 
 
-def common_counts(text: Column, n_words: Column, common: Column) -> Column:
-    """How often each common word occurs in ``text``, and the number of all other words."""
-    short = F.array_join(F.regexp_extract_all(
-        F.lower(text), F.lit(r"(?<=^|\s)\p{L}{1,4}(?=\s|$)"), F.lit(0)
-    ), "  ")
+def common_counts(short: Column, n_words: Column, common: Column) -> Column:
+    """How often each common word occurs, and the number of all other words.
+
+    ``short`` holds the document's short words, lower-case, with two spaces between them.
+    """
 
     def count(line: Column) -> Column:
         return F.transform(common, lambda w: (
@@ -152,12 +157,13 @@ def judge(
     profiles = stored(language_profiles(docs), "language-profiles").withColumnRenamed("lang", "_lang")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    counted = docs.withColumn("_words", words_of(text)).withColumns({
+    counted = docs.withColumns({"_words": words_of(text), "_classes": class_counts(text)}).withColumns({
         "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.regexp_replace(text, GAP, "")).cast("long"),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
+        "word_chars": (F.length(text) - F.get("_classes", F.lit(4))).cast("long"),
+        "n_symbols": F.get("_classes", F.lit(2)).cast("long"),
         "n_dup_lines": bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": repeated_words(F.col("_words")),
+        "_short": F.lower(F.array_join(short_words(F.col("_words")), "  ")),
     }).drop("_words")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     long_enough = F.col("n_words") >= least_words
@@ -165,11 +171,11 @@ def judge(
         profiles, F.col("lang") == F.col("_lang"), "left"
     ).withColumns({
         "word_distance": F.when(long_enough, divergence(
-            common_counts(text, F.col("n_words"), F.col("common")), F.col("word_reference")
+            common_counts(F.col("_short"), F.col("n_words"), F.col("common")), F.col("word_reference")
         )),
-        "class_distance": F.when(long_enough, divergence(class_counts(text), F.col("class_reference"))),
+        "class_distance": F.when(long_enough, divergence(F.col("_classes"), F.col("class_reference"))),
     })
     far = (F.col("word_distance") > word_limit) | (F.col("class_distance") > class_limit)
     return measured.withColumn(
         "kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))
-    ).drop("_lang", "common", "word_reference", "class_reference")
+    ).drop("_lang", "_short", "_classes", "common", "word_reference", "class_reference")
