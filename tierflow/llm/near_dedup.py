@@ -172,7 +172,8 @@ def find_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     loose = connected(_candidates(sets, tasks))
     sizes = loose.groupBy("component").agg(F.count("*").alias("members"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    members = loose.join(sizes, "component").join(texts, "id")
+    # The same plan at every size: beyond a broadcast's reach the texts have to move anyway.
+    members = loose.join(sizes, "component").hint("merge").join(texts, "id")
     components = connected(_confirmed(members, tasks, percent)).withColumnRenamed("id", "_id")
     by_set = sets.select("set_hash", "id").join(components, F.col("id") == F.col("_id"), "left").select(
         "set_hash", F.coalesce("component", "id").alias("component")
