@@ -112,7 +112,7 @@ class PrefixEncoder:
         bare = word[1:]
         if bare.isalpha():  # a space and letters are one piece, a mark after them another
             return self.pieces[word] if word[0] == " " or word[0].isalpha() else self._cut(word)
-        if word[0] == " " and word[-1] in ",." and bare[:-1].isalpha():
+        if word[:1] == " " and word[-1] in ",." and bare[:-1].isalpha():
             return self.pieces[word[:-1]] + self.pieces[word[-1]]
         return self._cut(word)
 

@@ -81,19 +81,23 @@ def _pair(text: Column, at: Column) -> Column:
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random over ordinary, of each pair of printable ASCII characters.
 
-    Entry ``95 * a + b`` compares how likely ``b`` follows ``a``. Unseen pairs count half.
-    Only the counts of pairs, at most 18,050 rows, reach the driver.
+    Entry ``95 * a + b`` compares how likely ``b`` follows ``a``. Where a model has seen ``a`` rarely,
+    it falls back on how common ``b`` is in all its strings. Only the counts of pairs, at most
+    18,050 rows, reach the driver.
     """
     usable = samples.where(F.col("value").rlike(r"^[\x20-\x7e]{2,}$"))
     pairs = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: _pair(F.col("value"), i))
     rows = usable.select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count().collect()
-    seen = {(r["random"], r["pair"]): r["count"] + 0.5 for r in rows}
+    seen = {(r["random"], r["pair"]): r["count"] for r in rows}
     logs = {}
     for kind in (True, False):
-        for a in range(LETTERS):
-            row = [seen.get((kind, a * LETTERS + b), 0.5) for b in range(LETTERS)]
-            total = math.log(sum(row))
-            logs[kind, a] = [math.log(x) - total for x in row]
+        table = [[seen.get((kind, a * LETTERS + b), 0) for b in range(LETTERS)] for a in range(LETTERS)]
+        common = [sum(column) + 0.5 for column in zip(*table, strict=True)]
+        common = [x / sum(common) for x in common]
+        for a, row in enumerate(table):
+            logs[kind, a] = [
+                math.log((n + 5 * share) / (sum(row) + 5)) for n, share in zip(row, common, strict=True)
+            ]
     return [r - o for a in range(LETTERS) for r, o in zip(logs[True, a], logs[False, a], strict=True)]
 
 
