@@ -7,6 +7,7 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from tierflow.functions.dates import long_date_to_date
@@ -106,3 +107,31 @@ def test_exact_mean_matches_rational_arithmetic(spark):
             exact = sum(Fraction(str(v)) for v in vals) / len(vals)
             assert got[g] == half_away(exact), (g, vals)
     assert got[1000] == 0.13 and got[1001] == -0.13
+
+
+def test_means_are_exact_for_any_number_of_digits(spark):
+    """Against rational arithmetic on the decimals that the doubles are written as."""
+    draw = random.Random(3)
+    rows = [(0, 4.1249999999), (1, 9e8), (1, 9e8 + 0.5), (2, 0.125), (3, -0.125)]
+    for group in range(5, 300):
+        for _ in range(draw.randint(1, 5)):
+            digits = draw.randint(1, 17)
+            value = float(f"{draw.choice(['', '-'])}{draw.randint(1, 10**digits)}e{-draw.randint(0, digits + 2)}")
+            rows.append((group, value * draw.choice([1, 1, 1e9])))
+    groups = {}
+    for group, value in rows:
+        groups.setdefault(group, []).append(Fraction(Decimal(repr(value))))
+    found = dict(exact_rounded_mean(spark.createDataFrame(rows, "g int, x double"), ["g"], {"m": "x"}).collect())
+    for group, values in groups.items():
+        mean = sum(values) / len(values)
+        cents = math.floor(abs(mean) * 100 + Fraction(1, 2))
+        assert math.isclose(found[group], (-1 if mean < 0 else 1) * cents / 100, rel_tol=1e-15)
+
+
+@pytest.mark.parametrize(("text", "value"), [
+    ("0.04" + "9" * 22, 0.0), ("0.55", 0.6), ("-0.25", -0.3), ("5e-2", 0.1), ("-4.9999e-2", 0.0),
+    ("1.25E1", 12.5), ("6.9e-18", 0.0), (".5", 0.5), ("5.", 5.0), ("99.95", 100.0), ("1e-99999999999", 0.0),
+])
+def test_only_the_first_dropped_digit_rounds(spark, text, value):
+    frame = spark.createDataFrame([(text,)], "t string")
+    assert frame.select(round_text_half_away("t", 1)).first()[0] == value

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tierflow.session import fresh_dir
 from tierflow.sources.tables import (
     SchemaMismatchError,
-    SelfOverwriteError,
     layer_views,
     overwrite_evolving,
     overwrite_strict,
@@ -54,11 +53,21 @@ def test_strict_overwrite_refuses_any_drift(spark, schema, data):
     assert rows(table_scan(spark, path)) == [(5, "z")]
 
 
-def test_overwriting_an_input_is_refused(spark):
+def test_table_can_be_rewritten_from_itself(spark):
     path = fresh_dir(spark, "t-self")
     overwrite_evolving(spark.createDataFrame([(1,)], "id int"), path)
-    with pytest.raises(SelfOverwriteError):
-        overwrite_evolving(table_scan(spark, path).withColumn("id", F.col("id") + 1), path)
+    overwrite_evolving(table_scan(spark, path).withColumn("id", F.col("id") + 1), path)
+    assert rows(table_scan(spark, path)) == [(2,)]
+
+
+@pytest.mark.parametrize("overwrite", [overwrite_evolving, overwrite_strict])
+def test_failing_job_leaves_the_stored_rows(spark, overwrite):
+    path = fresh_dir(spark, "t-fail")
+    overwrite(spark.createDataFrame([(1,)], "id int"), path)
+    failing = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stop")).cast("int"))
+                                      .otherwise(F.col("id").cast("int")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        overwrite(failing, path)
     assert rows(table_scan(spark, path)) == [(1,)]
 
 

@@ -26,13 +26,3 @@ def long_date_to_date(c: Column | str) -> Column:
     ends give NULL. Spark's parser is strict, so ``February 30, 2018`` is rejected."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(is_long_date_text(c), F.try_to_date(c, LONG_DATE_PATTERN))
-
-
-def date_to_iso_text(c: Column | str) -> Column:
-    """A date as ``yyyy-MM-dd`` text."""
-    return F.date_format(c, "yyyy-MM-dd")
-
-
-def iso_text_to_date(c: Column | str) -> Column:
-    """``yyyy-MM-dd`` text as a date; anything else gives NULL."""
-    return F.try_to_date(F.col(c) if isinstance(c, str) else c, "yyyy-MM-dd")

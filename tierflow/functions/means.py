@@ -1,17 +1,14 @@
 """Means rounded to two decimals, half away from zero, computed exactly.
 
 A floating-point mean of one-decimal values often lands a hair off a two-decimal tie such as
-0.125, and floating-point error then decides the rounding. Here each value is turned into an
-integer number of micro-units (millionths) and the group keeps an integer sum, so the mean
-is rounded with integer arithmetic:
-
-    rounded = sign(s) * ((2 |s| + U n) div (2 U n)) / 100,    U = 10**4
-
-where ``s`` is the sum in micro-units and ``n`` the number of non-NULL values. All of it is
-ordinary partial/final aggregation, so a hot group costs one partial row per task.
-
-Groups holding NaN give NaN. Groups holding an infinity, a value too large for micro-units,
-or whose integer sum overflows fall back to the floating-point mean, rounded.
+0.125, and floating-point error then decides the rounding. Here each value counts as the
+decimal number it is written as. A group keeps the sum of its whole parts and that of its
+fractions, each in a DECIMAL wide enough for 10**10 rows, and the mean is rounded with integer
+arithmetic. All of it is ordinary partial/final aggregation, so a hot group costs one partial
+row per task.
+
+Groups holding NaN give NaN. Infinities and values of 10**28 or more have no exact sum; groups
+holding one get the floating-point mean.
 """
 
 from __future__ import annotations
@@ -20,16 +17,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MICRO = 1_000_000
-# Values at or beyond this size are not turned into micro-units (their double has no
-# integer micro-unit resolution left).
-MICRO_LIMIT = 1e9
-_WIDE = DecimalType(38, 0)
+WHOLE_LIMIT = 1e28
+WHOLE, FRACTION = DecimalType(28, 0), DecimalType(28, 27)
 
 
-def micro_units(c: Column) -> Column:
-    """The value in millionths as a bigint; NULL for NULL, NaN, infinities and huge values."""
-    return F.when(F.abs(c) < F.lit(MICRO_LIMIT), F.rint(c * F.lit(float(MICRO))).cast("bigint"))
+def decimal_parts(c: Column) -> tuple[Column, Column]:
+    """The whole number below a double and the decimal fraction above it; NULL if there is none.
+
+    A double is written with at most 17 digits, so one from 10**11 on has few decimals.
+    """
+    near = F.when(F.abs(c) < F.lit(1e11), c).cast(DecimalType(38, 27))
+    far = F.when((F.abs(c) >= F.lit(1e11)) & (F.abs(c) < F.lit(WHOLE_LIMIT)), c).cast(DecimalType(38, 9))
+    whole = F.coalesce(F.floor(near).cast(WHOLE), F.floor(far).cast(WHOLE))
+    fraction = F.coalesce((near - F.floor(near)).cast(FRACTION), (far - F.floor(far)).cast(FRACTION))
+    return whole, fraction
 
 
 def exact_mean_parts(c: Column | str, prefix: str) -> list[Column]:
@@ -39,11 +40,12 @@ def exact_mean_parts(c: Column | str, prefix: str) -> list[Column]:
     aggregation) before any shuffle.
     """
     c = F.col(c) if isinstance(c, str) else c
-    units = micro_units(c)
+    whole, fraction = decimal_parts(c)
     return [
         F.count(c).alias(f"{prefix}__n"),
-        F.try_sum(units).alias(f"{prefix}__s"),
-        F.count_if(c.isNotNull() & units.isNull() & ~F.isnan(c)).alias(f"{prefix}__wide"),
+        F.sum(whole).alias(f"{prefix}__whole"),
+        F.sum(fraction).alias(f"{prefix}__part"),
+        F.count_if(c.isNotNull() & whole.isNull() & ~F.isnan(c)).alias(f"{prefix}__wide"),
         F.count_if(F.isnan(c)).alias(f"{prefix}__nan"),
         F.sum(c).alias(f"{prefix}__fsum"),
     ]
@@ -52,34 +54,37 @@ def exact_mean_parts(c: Column | str, prefix: str) -> list[Column]:
 def exact_mean_result(prefix: str) -> Column:
     """The rounded mean from the columns made by :func:`exact_mean_parts`."""
     n = F.col(f"{prefix}__n")
-    s = F.col(f"{prefix}__s")
-    units_per_cent = F.lit(MICRO // 100).cast(_WIDE)
-    two = F.lit(2).cast(_WIDE)
-    num = two * F.abs(s).cast(_WIDE) + units_per_cent * n.cast(_WIDE)
-    den = two * units_per_cent * n.cast(_WIDE)
-    q = F.call_function("div", num, den).cast("bigint")  # integral division, exact on decimals
-    signed = F.when(s < 0, -q).otherwise(q)
-    exact = signed.cast("double") / F.lit(100.0)
+    digits = DecimalType(38, 0)
+    whole, part = F.col(f"{prefix}__whole"), F.col(f"{prefix}__part")
+    carried = F.floor(part)
+    whole, part = whole.cast(digits) + carried.cast(digits), (part - carried).cast(FRACTION)
+    # The size of the sum, for rounding away from zero, as a whole number and a fraction again.
+    below = whole < 0
+    borrow = below & (part > 0)
+    size = F.abs(whole) - F.when(borrow, F.lit(1)).otherwise(F.lit(0)).cast(digits)
+    rest = F.when(borrow, F.lit(1).cast(FRACTION) - part).otherwise(part)
+    # floor(100 * sum / n + 1/2) = floor((200 * sum + n) / 2n); what is left of rest cannot matter.
+    top = (size * F.lit(200).cast(digits)).cast(digits) + F.floor(rest * F.lit(200)).cast(digits) + n.cast(digits)
+    bottom = (n * F.lit(2)).cast(digits)
+    cents = ((top - top % bottom).cast(digits) / bottom).cast(digits)
+    hundredths = cents.cast("double") / F.lit(100.0)
+    exact = F.when(below & (cents > 0), -hundredths).otherwise(hundredths)
     floating = F.round(F.col(f"{prefix}__fsum") / n.cast("double"), 2) + F.lit(0.0)
     return (
         F.when(n == 0, F.lit(None).cast("double"))
         .when(F.col(f"{prefix}__nan") > 0, F.lit(float("nan")))
-        .when((F.col(f"{prefix}__wide") > 0) | s.isNull(), floating)
+        .when(F.col(f"{prefix}__wide") > 0, floating)
         .otherwise(exact)
     )
 
 
-def helper_columns(prefix: str) -> list[str]:
-    """Names of the intermediate columns for ``prefix``, to drop after the final select."""
-    return [f"{prefix}__{p}" for p in ("n", "s", "wide", "nan", "fsum")]
-
-
 def combined_mean_parts(prefix: str) -> list[Column]:
     """Aggregate expressions that merge per-group parts (from :func:`exact_mean_parts`) into
     parts of a coarser group, so means can be rolled up without revisiting the rows."""
     return [
         F.sum(f"{prefix}__n").alias(f"{prefix}__n"),
-        F.try_sum(f"{prefix}__s").alias(f"{prefix}__s"),
+        F.sum(f"{prefix}__whole").cast(DecimalType(38, 0)).alias(f"{prefix}__whole"),
+        F.sum(f"{prefix}__part").alias(f"{prefix}__part"),
         F.sum(f"{prefix}__wide").alias(f"{prefix}__wide"),
         F.sum(f"{prefix}__nan").alias(f"{prefix}__nan"),
         F.sum(f"{prefix}__fsum").alias(f"{prefix}__fsum"),

@@ -19,9 +19,6 @@ SPECIAL_TEXT = r"(?i)\A(?:[+-]?inf(?:inity)?|nan)\z"
 WHOLE_TEXT = r"\A[+-]?[0-9]+\z"
 DIGITS_TEXT = r"\A[0-9]+\z"
 
-# Decimal type wide enough to hold any score text with up to 18 fraction digits exactly.
-EXACT_DECIMAL = DecimalType(38, 18)
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -70,17 +67,26 @@ def round_text_half_away(c: Column | str, scale: int) -> Column:
     """Round the decimal value written in a number text to ``scale`` places, half away from zero.
 
     The written decimal is rounded, not its nearest double, so ``0.55`` gives 0.6 and
-    ``-0.25`` gives -0.3. Texts too long for an exact decimal, NaN and infinities are rounded
-    as doubles. Zero is always 0.0, never -0.0. Non-number text gives NULL.
+    ``-0.25`` gives -0.3. Only the first dropped digit decides, however many follow. NaN and
+    infinities stay as they are. Zero is always 0.0, never -0.0. Non-number text gives NULL.
     """
-    c = _col(c)
-    t = F.trim(c)
-    exact = F.when(t.rlike(DECIMAL_TEXT), t.try_cast(EXACT_DECIMAL))
-    as_double = text_to_double(c)
-    rounded = F.coalesce(F.round(exact, scale).cast("double"), F.round(as_double, scale))
-    return rounded + F.lit(0.0)
-
-
-def round_half_away(c: Column | str, scale: int) -> Column:
-    """Round a double to ``scale`` places, half away from zero, without negative zero."""
-    return F.round(_col(c), scale) + F.lit(0.0)
+    t = F.trim(_col(c))
+    parts = r"\A([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
+    sign, whole, fraction, power = (F.regexp_extract(t, parts, i) for i in range(1, 5))
+    # Move the point by the exponent; 400 places are beyond any double.
+    shift = (
+        F.when(power == "", F.lit(0))
+        .when(power.try_cast("int").isNotNull(), F.greatest(F.least(power.try_cast("int"), F.lit(400)), F.lit(-400)))
+        .otherwise(F.when(power.startswith("-"), F.lit(-400)).otherwise(F.lit(400)))
+    )
+    zeros = F.repeat(F.lit("0"), F.lit(400))
+    digits = F.concat(F.when(shift < 0, zeros).otherwise(F.lit("")), whole, fraction,
+                      F.when(shift > 0, zeros).otherwise(F.lit("")), F.lit("0" * (scale + 1)))
+    point = F.length(whole) + shift + F.when(shift < 0, F.lit(400)).otherwise(F.lit(0))
+    kept = F.regexp_replace(F.substring(digits, F.lit(1), point + scale), r"\A0+(?=[0-9])", "")
+    up = F.substring(digits, point + scale + 1, F.lit(1)) >= "5"
+    units = F.concat(F.lit("0"), kept).try_cast(DecimalType(38, 0)) + up.cast("int").cast(DecimalType(1, 0))
+    size = units.cast("double") / F.lit(float(10**scale))
+    rounded = F.when(sign == "-", -size).otherwise(size)
+    # Numbers of 38 digits or more are whole as doubles.
+    return F.when(t.rlike(DECIMAL_TEXT), F.coalesce(rounded, text_to_double(t))).otherwise(text_to_double(t)) + F.lit(0.0)

@@ -32,11 +32,6 @@ def sentinel_rows(df: DataFrame, cols: Sequence[str], token: str = "nan") -> Dat
     return df.where(cond)
 
 
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """Value domain of a column, NULL included as one value."""
-    return df.select(col).distinct()
-
-
 def value_domains(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Distinct values of several derived columns at once, as ``(column_name, value_text)``.
 

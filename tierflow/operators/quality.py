@@ -76,13 +76,6 @@ def _report(df_one_row: DataFrame) -> DataFrame:
     return df_one_row.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CHECK_SCHEMA.fields])
 
 
-def check_row_count(df: DataFrame, min_rows: int = 1) -> DataFrame:
-    """Rows of ``df``; passes when at least ``min_rows``."""
-    return _report(df.agg(F.count(F.lit(1)).alias("observed")).select(
-        F.lit("row_count").alias("check_name"), F.lit(None).alias("column_name"), "observed",
-        (F.col("observed") >= min_rows).alias("passed")))
-
-
 def check_duplicate_rows(df: DataFrame) -> DataFrame:
     """Surplus copies of identical rows (rows minus distinct rows); NULL equals NULL."""
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))

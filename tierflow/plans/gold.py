@@ -49,7 +49,7 @@ def app_sentiment_float_mean(apps: DataFrame, reviews: DataFrame) -> DataFrame:
     off to a broadcast join so that no task receives a third of all reviews.
     """
     joined = skew_aware_join(
-        reviews.select("app", "sentiment_polarity", "sentiment_subjectivity"),
+        reviews,  # whole rows, as their content spreads a popular app evenly
         apps.select("app"),
         "app",
     )

@@ -274,7 +274,17 @@ def run_listed_apps_without_reviews(spark: SparkSession, data_dir: str) -> DataF
     """Listed apps with no silver review, with their number of listing rows."""
     per_app = (_silver_apps(spark, data_dir).where(F.col("app").isNotNull())
                .groupBy("app").agg(F.count(F.lit(1)).alias("listings")))
-    return per_app.join(_silver_reviews(spark, data_dir).select("app"), "app", "left_anti")
+    return per_app.join(_silver_reviews(spark, data_dir).select("app").distinct(), "app", "left_anti")
+
+
+def run_version_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing rows per category, and the share whose app or platform version varies with device."""
+    varies = F.lit("Varies with device")
+    varying = F.coalesce(F.col("current_ver") == varies, F.lit(False)) | F.coalesce(
+        F.col("android_ver") == varies, F.lit(False))
+    counts = _silver_apps(spark, data_dir).groupBy("category").agg(
+        F.count(F.lit(1)).alias("listings"), F.count_if(varying).alias("varying"))
+    return counts.withColumn("varying_share", F.col("varying") / F.col("listings"))
 
 
 def run_reviews_join_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,38 +8,37 @@ Tables are Parquet folders, fully replaced on every write. Two overwrite policie
   types, and refuses anything else.
 
 A refused write raises before Spark touches the folder, so the stored table stays as it was.
-A Parquet overwrite is not atomic: a job that fails while writing leaves a partial folder.
+All rows are computed into a checkpoint before the stored ones are replaced, so a job that fails
+while computing leaves the table as it was. Only the copy that follows is not atomic.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierflow.session import shared_root
+
 
 class SchemaMismatchError(ValueError):
     """New rows do not fit the schema of the stored table."""
 
 
-class SelfOverwriteError(ValueError):
-    """The rows to write are read from the folder being overwritten."""
-
-
 def table_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Load a stored layer table."""
     return spark.read.format(fmt).load(path)
 
 
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> StructType | None:
-    """Schema of the table stored at ``path``, or None when there is none."""
+    """Schema of the table stored at ``path``, or None when nothing is there."""
     try:
         return spark.read.format(fmt).load(path).schema
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def layer_views(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet") -> dict[str, DataFrame]:
@@ -51,23 +50,15 @@ def layer_views(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet"
     return out
 
 
-def _bare_path(path: str) -> str:
-    """A path without scheme and authority (``hdfs://nn/a/b`` and ``file:/a/b`` give ``/a/b``)."""
-    bare = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*", "", path)
-    bare = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(?=/)", "", bare)
-    return "/" + bare.strip("/")
-
-
-def _refuse_self_overwrite(df: DataFrame, path: str) -> None:
-    target = _bare_path(path) + "/"
-    if any(_bare_path(f).startswith(target) for f in df.inputFiles()):
-        raise SelfOverwriteError(f"{path} is read by the rows that would overwrite it")
-
-
 def _write(df: DataFrame, path: str, fmt: str, single_file: bool) -> None:
-    if single_file:
-        df = df.coalesce(1)
-    df.write.mode("overwrite").format(fmt).save(path)
+    """Compute all rows into a checkpoint, then replace the table with them.
+
+    A job that fails while computing leaves the stored table as it was, and the rows may be
+    read from the very table that they replace.
+    """
+    shared_root(df.sparkSession)  # checkpoints need a folder
+    df = df.coalesce(1) if single_file else df
+    df.checkpoint().write.mode("overwrite").format(fmt).save(path)
 
 
 def merged_frame(df: DataFrame, stored: StructType) -> DataFrame:
@@ -96,7 +87,6 @@ def merged_frame(df: DataFrame, stored: StructType) -> DataFrame:
 def overwrite_evolving(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False) -> None:
     """Replace all rows of the table at ``path``, merging the schemas (see :func:`merged_frame`)."""
     spark = df.sparkSession
-    _refuse_self_overwrite(df, path)
     stored = stored_schema(spark, path, fmt)
     out = df if stored is None else merged_frame(df, stored)
     _write(out, path, fmt, single_file)
@@ -121,7 +111,6 @@ def schema_drift(new: StructType, stored: StructType) -> list[str]:
 def overwrite_strict(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False) -> None:
     """Replace all rows of the table at ``path`` only if ``df`` has exactly its schema."""
     spark = df.sparkSession
-    _refuse_self_overwrite(df, path)
     stored = stored_schema(spark, path, fmt)
     if stored is not None:
         drift = schema_drift(df.schema, stored)
