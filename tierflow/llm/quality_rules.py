@@ -25,11 +25,12 @@ def bind(value: Column, use) -> Column:
 
 def words_of(text: Column) -> Column:
     """Runs of characters other than ASCII white space."""
-    return F.filter(F.split(text, GAP), lambda w: w != "")
+    trimmed = F.trim(text, F.lit(" \t\n\x0b\x0c\r"))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, GAP))
 
 
 def short_words(words: Column) -> Column:
-    return F.filter(words, lambda w: F.length(w).between(1, 4))
+    return F.filter(words, lambda w: F.length(w) <= 4)
 
 
 def repeated_words(words: Column) -> Column:
@@ -98,7 +99,7 @@ def language_profiles(docs: DataFrame, common_words: int = 24, least_words: int
     """
     known = docs.where("lang is not null and text is not null")
     counts = (
-        known.select("lang", F.explode(short_words(F.split("text", GAP))).alias("word"))
+        known.select("lang", F.explode(short_words(words_of(F.col("text")))).alias("word"))
         .groupBy("lang", F.lower("word").alias("word")).count().where(F.col("word").rlike(r"^\p{L}+$"))
     )
     rank = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
