@@ -13,6 +13,7 @@ of their words and finds the ones that an earlier document holds.
 from __future__ import annotations
 
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -216,6 +217,23 @@ def _mark(text: str) -> int:
     return zlib.crc32(text.encode("utf-8", "surrogatepass")) & 0x7FFFF
 
 
+def _text_numbers(texts: pa.Table) -> list[int]:
+    """Numbers that tell different texts of one id apart, the same in every task that sees them all.
+
+    Ids seldom repeat, so nearly all numbers are 0 and take no room in an exchange.
+    """
+    ids = texts["doc_id"].to_pylist()
+    times, found = Counter(ids), defaultdict(set)
+    marks = [
+        _mark(text.as_py() or "") if times[i] > 1 and i is not None else 0
+        for i, text in zip(ids, texts["text"], strict=True)
+    ]
+    for i, mark in zip(ids, marks, strict=True):
+        found[i].add(mark)
+    numbers = {i: {mark: k for k, mark in enumerate(sorted(own))} for i, own in found.items()}
+    return [numbers[i][mark] for i, mark in zip(ids, marks, strict=True)]
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` of every document.
 
@@ -253,25 +271,25 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def post_windows(texts: pa.Table, answers: pa.Table) -> pa.Table:
         runs, keys, ids, tags = _runs_by_doc(answers), [], [], []
-        for doc_id, text in zip(texts["doc_id"].to_pylist(), texts["text"], strict=True):
+        for doc_id, text, number in zip(texts["doc_id"].to_pylist(), texts["text"], _text_numbers(texts), strict=True):
             if doc_id not in runs or not (text := text.as_py()):
                 continue
             hashes = window_hashes(word_hashes(word_list(text)), window)
             first = np.flatnonzero(_covered(runs[doc_id], _mark(text), len(hashes)))
             keys.append(hashes[first])
             ids.append(np.full(len(first), doc_id, np.int64))
-            tags.append(_tags(_mark(text), first, 1))
+            tags.append(_tags(number, first, 1))
         if not keys:
             return POSTINGS.empty_table()
         return pa.concat_tables(_post(*map(np.concatenate, (keys, ids, tags)), parts, True))
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
         runs, rows = _runs_by_doc(answers), []
-        for doc_id, text in zip(texts["doc_id"].to_pylist(), texts["text"], strict=True):
+        for doc_id, text, number in zip(texts["doc_id"].to_pylist(), texts["text"], _text_numbers(texts), strict=True):
             text = text.as_py() or ""
             words = word_list(text)
             gone = np.zeros(len(words) + 1, np.int64)
-            starts = np.flatnonzero(_covered(runs.get(doc_id), _mark(text), max(len(words) - window + 1, 0)))
+            starts = np.flatnonzero(_covered(runs.get(doc_id), number, max(len(words) - window + 1, 0)))
             np.add.at(gone, starts, 1)
             np.add.at(gone, starts + window, -1)
             gone = np.cumsum(gone[:-1]) > 0
