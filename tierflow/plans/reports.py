@@ -7,6 +7,8 @@ derived on the fly with the layer functions, so a report reads only the exports
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -122,23 +124,27 @@ def run_review_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_publish_catalog_tables(spark: SparkSession, data_dir: str, database: str = "app_store") -> DataFrame:
-    """Publish silver and gold tables in the catalog and count each table read back by name."""
-    apps = _silver_apps(spark, data_dir)
-    reviews = _silver_reviews(spark, data_dir)
+    """Publish silver tables, then gold tables built from them, and count each one read back by name."""
+    location = fresh_dir(spark, f"catalog-{database}")
+
+    def publish(name: str, df: DataFrame) -> DataFrame:
+        return spark.table(publish_table(df, name, database, location))
+
+    apps = publish("silver_apps", _silver_apps(spark, data_dir))
+    reviews = publish("silver_user_reviews", _silver_reviews(spark, data_dir))
     tables = {
         "silver_apps": apps,
         "silver_user_reviews": reviews,
-        "gold_category_rating": gold.category_rating(apps),
-        "gold_app_polarity_subjectivity": gold.app_sentiment(apps, reviews),
+        "gold_category_rating": publish("gold_category_rating", gold.category_rating(apps)),
+        "gold_app_polarity_subjectivity": publish(
+            "gold_app_polarity_subjectivity", gold.app_sentiment(apps, reviews)),
     }
-    location = fresh_dir(spark, f"catalog-{database}")
-    counts = None
-    for name, df in tables.items():
-        qualified = publish_table(df, name, database, location)
-        one = spark.table(qualified).agg(F.count(F.lit(1)).alias("row_count")).select(
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"))
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
+        for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # --- quality checks -------------------------------------------------------------------------
