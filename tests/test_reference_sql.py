@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tests.conftest import normalise
-from tierflow.plans import reports
+from tierflow.plans import catalogue, reports
 from tierflow.plans.reference_sql import reference_sql
 
 EXACT = {
@@ -49,6 +49,11 @@ EXACT = {
     "gold_quality_gate": reports.run_gold_quality_gate,
     "rating_by_install_bracket": reports.run_rating_by_install_bracket,
     "paid_price_by_category": reports.run_paid_price_by_category,
+    "repair_shifted_listings": catalogue.run_repair_shifted_listings,
+    "listing_history": catalogue.run_listing_history,
+    "reconcile_review_apps": catalogue.run_reconcile_review_apps,
+    "complaint_words_per_category": catalogue.run_complaint_words,
+    "app_scorecard": catalogue.run_app_scorecard,
 }
 
 SCALES = ("sf0.01", "odd")
