@@ -5,10 +5,12 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tierflow.operators.quality import QualityGateError
 from tierflow.plans import gold
+from tierflow.plans.bronze import ingest_apps, ingest_reviews
 from tierflow.plans.refresh import LayerPaths, refresh_layers, stored_row_counts
 from tierflow.plans.silver import silver_apps, silver_reviews
 from tierflow.session import fresh_dir
@@ -89,6 +91,18 @@ def test_failed_stop_rule_halts_before_next_layer(spark, landing):
     assert stored_schema(spark, at.path("silver", "user_reviews")) is not None
     assert stored_schema(spark, at.path("gold", "category_rating")) is None
     assert {r.layer for r in stored_row_counts(spark, root).collect()} == {"bronze", "silver"}
+    report = table_scan(spark, at.path("reports", "gates")).collect()
+    assert {r.rule_id for r in report} == {1, 2, 3, 4, 5, 7}
+    assert [r.rule_id for r in report if r.stopped_run] == [7]
+
+
+def test_landing_files_are_read_by_their_own_header(spark, tmp_path):
+    # Made-up exports: an old one, and a later one with columns turned round and one added.
+    (tmp_path / "old one.csv").write_text('row_index,app,last_updated\n1,"A, b",\n', encoding="utf-8")
+    (tmp_path / "new.csv").write_text('note,last updated,app,row_index\n"two\nlines",May,C,2\n', encoding="utf-8")
+    got = ingest_apps(spark, str(tmp_path), fresh_dir(spark, "t-layouts"))
+    rows = {r.row_index: (r.app, r.last_updated, r.note) for r in got.collect()}
+    assert rows == {1: ("A, b", None, None), 2: ("C", "May", "two\nlines")}
 
 
 def _copy(src: Path, dst: Path):
@@ -108,6 +122,28 @@ def test_bronze_stream_appends_each_file_once_across_restarts(spark, landing, tm
     assert sorted(map(str, table_scan(spark, table).collect())) == sorted(map(str, want.collect()))
 
 
+def test_bronze_stream_starts_on_an_empty_folder_and_refuses_broken_records(spark, landing, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    table, ckpt = fresh_dir(spark, "t-se"), fresh_dir(spark, "t-se-ckpt")
+    streams.stream_bronze_reviews(spark, str(inbox), table, ckpt)
+    _copy(landing / "reviews" / "part-1.csv", inbox / "a.csv")
+    streams.stream_bronze_reviews(spark, str(inbox), table, ckpt)
+    assert table_scan(spark, table).count() == 3
+    (inbox / "b.csv").write_text(REVIEWS_1 + "Alpha,cut short\n", encoding="utf-8")  # made-up broken record
+    with pytest.raises(StreamingQueryException):
+        streams.stream_bronze_reviews(spark, str(inbox), table, ckpt)
+    assert table_scan(spark, table).count() == 3
+
+
+def test_stream_refuses_a_table_that_batch_jobs_wrote(spark, landing):
+    table = fresh_dir(spark, "t-mixed")
+    ingest_reviews(spark, str(landing / "reviews"), table)
+    with pytest.raises(ValueError, match="batch job"):
+        streams.stream_bronze_reviews(spark, str(landing / "reviews"), table, fresh_dir(spark, "t-mixed-ckpt"))
+    assert table_scan(spark, table).count() == 6
+
+
 def test_aggregate_streams_equal_batch_reports(spark, landing, tmp_path):
     bronze_reviews = read_csv_records(spark, str(landing / "reviews"))
     bronze_apps = read_csv_records(spark, str(landing / "apps"), bigint_columns=("row_index",))

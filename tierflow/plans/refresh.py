@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.operators.quality import load_rules, quality_gate
+from tierflow.operators.quality import STOP, QualityGateError, load_rules, quality_gate
 from tierflow.plans import jobs
 from tierflow.plans.bronze import ingest_apps, ingest_reviews
-from tierflow.sources.tables import stored_schema, table_scan
+from tierflow.sources.tables import overwrite_strict, stored_schema, table_scan
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,44 @@ TABLES = (
 )
 
 
+GATE_REPORTS = "rule_id bigint, layer string, table_name string, check_name string, column_name string, " \
+               "severity string, observed bigint, passed boolean, stopped_run boolean"
+
+
+class GateReports:
+    """The stored report of one run's gates: one row per rule evaluated so far.
+
+    The table has as many rows as the rule set, so each gate replaces it whole. It is stored
+    before a failed stop rule raises, which leaves the reason of a stopped run on disk.
+    """
+
+    def __init__(self, spark: SparkSession, rules: DataFrame, path: str):
+        self.spark, self.rules, self.path, self.rows = spark, rules, path, []
+        self._store()  # an earlier run's report must not pass for this one's
+
+    def _store(self) -> None:
+        overwrite_strict(self.spark.createDataFrame(self.rows, GATE_REPORTS), self.path, single_file=True)
+
+    def gate(self, layer: str, tables: dict[str, DataFrame], previous: dict[str, DataFrame] | None = None) -> DataFrame:
+        """Evaluate and store the rules of ``layer``; raise if a stop rule failed."""
+        rules = load_rules(self.rules, layer)
+        stop = None
+        try:
+            report = quality_gate(self.spark, rules, tables, previous)
+            results = report.collect()
+        except QualityGateError as error:
+            stop, results = error, error.report
+        found = {rule_id: (observed, passed) for rule_id, observed, passed in results}
+        for r in rules:
+            observed, passed = found[r.rule_id]
+            self.rows.append((r.rule_id, layer, r.table_name, r.check_name, r.column_name, r.severity,
+                              observed, passed, r.severity == STOP and not passed))
+        self._store()
+        if stop:
+            raise stop
+        return report
+
+
 def refresh_layers(
     spark: SparkSession,
     landing_apps: str,
@@ -45,23 +83,25 @@ def refresh_layers(
     """Run bronze, bronze gate, silver, silver gate, gold, gold gate; return the gate reports.
 
     A failed stop rule raises :class:`~tierflow.operators.quality.QualityGateError` before
-    the next layer is written. ``rules`` is the quality rule set.
+    the next layer is written. ``rules`` is the quality rule set. The reports are also stored as
+    ``<root>/reports/gates``, including that of the gate that stopped the run.
     """
     at = LayerPaths(root)
+    gates = GateReports(spark, rules, at.path("reports", "gates"))
     reports: dict[str, DataFrame] = {}
 
     bronze = {
         "apps": ingest_apps(spark, landing_apps, at.path("bronze", "apps")),
         "user_reviews": ingest_reviews(spark, landing_reviews, at.path("bronze", "user_reviews")),
     }
-    reports["bronze"] = quality_gate(spark, load_rules(rules, "bronze"), bronze)
+    reports["bronze"] = gates.gate("bronze", bronze)
 
     bronze = {t: table_scan(spark, at.path("bronze", t)) for t in ("apps", "user_reviews")}
     silver = {
         "apps": jobs.store_silver_apps(spark, bronze["apps"], at.path("silver", "apps")),
         "user_reviews": jobs.store_silver_reviews(spark, bronze["user_reviews"], at.path("silver", "user_reviews")),
     }
-    reports["silver"] = quality_gate(spark, load_rules(rules, "silver"), silver, previous=bronze)
+    reports["silver"] = gates.gate("silver", silver, previous=bronze)
 
     silver = {t: table_scan(spark, at.path("silver", t)) for t in ("apps", "user_reviews")}
     gold = {
@@ -69,7 +109,7 @@ def refresh_layers(
         "app_polarity_subjectivity": jobs.store_app_sentiment(
             spark, silver["apps"], silver["user_reviews"], at.path("gold", "app_polarity_subjectivity")),
     }
-    reports["gold"] = quality_gate(spark, load_rules(rules, "gold"), gold, previous=silver)
+    reports["gold"] = gates.gate("gold", gold, previous=silver)
     return reports
 
 

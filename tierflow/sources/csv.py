@@ -10,6 +10,8 @@ freely but breaks records whose text holds line breaks or doubled quotes.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +19,10 @@ from pyspark.sql.types import StructType
 # Spark reads an empty unquoted field as the null marker and a quoted "" as the empty value.
 # With the NUL character as the null marker the two stay apart: "" is empty text.
 NULL_MARKER = "\u0000"
+RECORD_OPTIONS = {
+    "header": True, "multiLine": True, "quote": '"', "escape": '"', "nullValue": NULL_MARKER,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "mode": "FAILFAST",
+}
 
 
 def read_csv_records(
@@ -32,16 +38,7 @@ def read_csv_records(
     exporter's row index). A malformed record (such as an unclosed quote) fails the read
     instead of being stored altered.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", NULL_MARKER)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
-    )
+    reader = spark.read.options(**RECORD_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(path)
@@ -49,6 +46,30 @@ def read_csv_records(
     return df.withColumns(casts) if casts else df
 
 
+def header_layouts(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files of a folder grouped by their header line, the longest header first.
+
+    Takes one pass over the first block of each file. A header must stand on one line.
+    """
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("place"))
+    heads = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    layouts = heads.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    # File names only, which the reader's own listing holds on the driver as well.
+    rows = layouts.orderBy(F.length("header").desc(), "header").collect()
+    return [[unquote(file) for file in r["files"]] for r in rows]
+
+
+def read_csv_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
+    """One DataFrame per header found in a folder, as :func:`read_csv_records` reads it.
+
+    Spark matches CSV columns by position, with the names of whichever file comes first. Files
+    whose columns differ in order or number therefore have to be read apart.
+    """
+    layouts = header_layouts(spark, path)
+    return [read_csv_records(spark, files) for files in (layouts if len(layouts) > 1 else [path])]
+
+
 def read_csv_lines(spark: SparkSession, path: str | list[str], infer: bool = True,
                    schema: StructType | str | None = None) -> DataFrame:
     """Read CSV one record per line with header, type inference and backslash escapes.

@@ -8,14 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tierflow.functions.means import exact_mean_parts, exact_mean_result
-from tierflow.plans.gold import category_rating_order
+from tierflow.plans.gold import SENTIMENT_MEASURES, category_rating_order
 from tierflow.plans.silver import silver_apps, silver_reviews
-from tierflow.sources.csv import NULL_MARKER, read_csv_records
+from tierflow.sources.csv import RECORD_OPTIONS
+from tierflow.sources.tables import stored_schema
 
-SENTIMENT_MEASURES = {
-    "avg_sentiment_polarity": "sentiment_polarity",
-    "avg_sentiment_subjectivity": "sentiment_subjectivity",
-}
+REVIEW_EXPORT = ("App string, Translated_Review string, Sentiment string, Sentiment_Polarity string, "
+                 "Sentiment_Subjectivity string")
 
 
 def _run(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
@@ -34,22 +33,31 @@ def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     return query
 
 
-def csv_stream(spark: SparkSession, landing: str, schema: StructType | None = None,
+def csv_stream(spark: SparkSession, landing: str, schema: StructType | str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """New CSV files of a landing folder as a stream, cells kept as exact text.
 
-    Without a schema, the column names come from the header of the files already there
-    (every column a string).
+    Files are read as the batch reader reads them, so a malformed record fails the stream. The
+    folder may still be empty when the stream starts.
     """
-    schema = schema or read_csv_records(spark, landing).schema
-    reader = (spark.readStream.schema(schema).option("header", True).option("multiLine", True)
-              .option("escape", '"').option("nullValue", NULL_MARKER)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    reader = spark.readStream.schema(schema).options(**RECORD_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(landing)
 
 
+def require_streamed(spark: SparkSession, path: str) -> None:
+    """Refuse a table that batch jobs wrote.
+
+    A file stream keeps a log of its files, and from its first batch on readers see logged files
+    only: rows stored before would vanish from the table.
+    """
+    log = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_spark_metadata")
+    streamed = log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(log)
+    if not streamed and stored_schema(spark, path) is not None:
+        raise ValueError(f"{path} holds rows of a batch job, which a stream would hide; stream into a new table")
+
+
 def parquet_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New Parquet files of a table folder as a stream, with the schema of the stored files."""
     reader = spark.readStream.schema(spark.read.parquet(folder).schema)
@@ -62,7 +70,8 @@ def stream_bronze_reviews(spark: SparkSession, landing: str, table_path: str, ch
                           available_now: bool = True, processing_time: str | None = None,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every new landing file's review records to bronze user_reviews, once each."""
-    src = csv_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    require_streamed(spark, table_path)
+    src = csv_stream(spark, landing, REVIEW_EXPORT, max_files_per_trigger)
     w = src.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
     return _finish(_run(w.outputMode("append"), available_now, processing_time), available_now)
 
@@ -71,13 +80,12 @@ def stream_silver_reviews(spark: SparkSession, bronze_path: str, silver_path: st
                           available_now: bool = True, processing_time: str | None = None,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Clean and label bronze review rows as they arrive; append them to silver user_reviews."""
+    require_streamed(spark, silver_path)
     src = silver_reviews(parquet_stream(spark, bronze_path, max_files_per_trigger))
     w = src.writeStream.format("parquet").option("path", silver_path).option("checkpointLocation", checkpoint)
     return _finish(_run(w.outputMode("append"), available_now, processing_time), available_now)
 
 
-
-
 def stream_app_sentiment(spark: SparkSession, bronze_reviews_path: str, apps: DataFrame, out_path: str,
                          checkpoint: str, available_now: bool = True, processing_time: str | None = None,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -108,7 +116,7 @@ def stream_category_rating(spark: SparkSession, bronze_apps_path: str, out_path:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ranked = batch.select("category", exact_mean_result("avg_rating").alias("avg_rating"))
-        ranked.orderBy(*category_rating_order()).coalesce(1).write.mode("overwrite").parquet(out_path)
+        ranked.repartition(1).sortWithinPartitions(*category_rating_order()).write.mode("overwrite").parquet(out_path)
 
     w = state.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _finish(_run(w, available_now, processing_time), available_now)
