@@ -1,21 +1,28 @@
-"""Removes lines that a document shares with an earlier one, by patience alignment.
-
-Every line is looked up in the earliest document that holds it. Lines that lead to the same
-earlier document are aligned with it: lines unique in both documents anchor the alignment,
-and the blocks between anchors are matched in turn. Aligned common blocks are deleted from the
-later document. A line that thousands of documents share yields one partner for each of them,
-never all pairs.
+"""Removes lines that a document shares with earlier ones, by patience alignment.
+
+Every line, and every shortest stretch of lines that is long enough to be deleted, leads to the
+earliest document that holds it. The two documents are then aligned in all lines they share, no
+matter which document held those first: lines unique in both anchor the alignment, and the
+blocks between anchors are matched in turn. Aligned common blocks are deleted from the later
+document. A line that thousands of documents share yields one partner for each of them, never
+all pairs.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.llm.storage import stored
+
+LINE = np.dtype([("at", "<i4"), ("chars", "<i4"), ("hash", "<u8")])
+
 
 def longest_rise(values: list[int]) -> list[int]:
     """Indexes of a longest strictly increasing subsequence."""
@@ -31,8 +38,21 @@ def longest_rise(values: list[int]) -> list[int]:
     return out[::-1]
 
 
-def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Index pairs of equal items in an alignment of two sequences, in no order."""
+def numbered(items: list) -> list[tuple]:
+    """Each item with the number of equal items before it, which tells repeats apart."""
+    seen = Counter()
+    out = []
+    for x in items:
+        out.append((x, seen[x]))
+        seen[x] += 1
+    return out
+
+
+def patience(a: list, b: list) -> list[tuple[int, int]]:
+    """Index pairs of equal items in an alignment of two sequences, in no order.
+
+    Where all common items are repeated, the first copies anchor each other, then the second ones.
+    """
     found, ranges = [], [(0, len(a), 0, len(b))]
     while ranges:
         a0, a1, b0, b1 = ranges.pop()
@@ -47,6 +67,9 @@ def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
         in_a, in_b = Counter(a[a0:a1]), Counter(b[b0:b1])
         place = {x: i for i, x in enumerate(b[b0:b1], b0) if in_b[x] == 1}
         once = [(i, place[a[i]]) for i in range(a0, a1) if in_a[a[i]] == 1 and a[i] in place]
+        if not once:
+            place = {x: i for i, x in enumerate(numbered(b[b0:b1]), b0)}
+            once = [(i, place[x]) for i, x in enumerate(numbered(a[a0:a1]), a0) if x in place]
         anchors = [once[k] for k in longest_rise([j for _, j in once])]
         found += anchors
         if anchors:
@@ -57,25 +80,54 @@ def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return found
 
 
-def common_blocks(lines: list, least_chars: int) -> list[int]:
-    """Positions to delete, given a document's shared lines as (position, characters, places).
+def common_blocks(later: np.ndarray, earlier: np.ndarray, least_chars: int) -> list[int]:
+    """Positions of the lines to delete from the later of two documents, given as ``LINE`` arrays.
 
-    ``places`` are the line's positions in the earlier document. A block is a run of aligned
-    lines that follow each other in both documents once all other shared lines are left out.
+    A block is a run of aligned lines that follow each other in both documents once the lines that
+    only one of them has are left out. What an alignment leaves over is aligned again, so blocks
+    in another order are found too; every line of the earlier document is used once.
+    """
+    later = later[np.isin(later["hash"], earlier["hash"])]
+    earlier = earlier[np.isin(earlier["hash"], later["hash"])]
+    a, b, chars = later["hash"].tolist(), earlier["hash"].tolist(), later["chars"].tolist()
+    left_a, left_b, blocks = list(range(len(a))), list(range(len(b))), []
+    while pairs := sorted(patience([a[i] for i in left_a], [b[j] for j in left_b])):
+        before = (-2, -2)
+        for i, j in ((left_a[i], left_b[j]) for i, j in pairs):
+            if (i, j) != (before[0] + 1, before[1] + 1):
+                blocks.append([])
+            blocks[-1].append(i)
+            before = i, j
+        used_a, used_b = {i for i, _ in pairs}, {j for _, j in pairs}
+        left_a = [x for i, x in enumerate(left_a) if i not in used_a]
+        left_b = [x for j, x in enumerate(left_b) if j not in used_b]
+    places = later["at"].tolist()
+    return [places[i] for block in blocks if sum(chars[i] for i in block) >= least_chars for i in block]
+
+
+def read_lines(text: str, least_chars: int) -> tuple[np.ndarray, list[int]]:
+    """The lines that are not blank, as a ``LINE`` array, and hashes by which to find partners.
+
+    Hashed are each line and the shortest stretches of ``least_chars`` characters that start and
+    end with it. Together these stretches cover every common passage of that length, even if
+    each of its lines alone has an earlier holder elsewhere.
     """
-    lines = sorted(lines, key=lambda x: x[0])
-    names = {}
-    a = [names.setdefault(tuple(places), len(names)) for _, _, places in lines]
-    b = [name for _, name in sorted((at, name) for places, name in names.items() for at in places)]
-    blocks, before = defaultdict(list), (-2, -2)
-    for i, j in sorted(patience(a, b)):
-        start = start if (i, j) == (before[0] + 1, before[1] + 1) else i
-        blocks[start].append(i)
-        before = i, j
-    return [
-        lines[i][0] for block in blocks.values()
-        if sum(lines[i][1] for i in block) >= least_chars for i in block
-    ]
+    lines = [(at, line) for at, x in enumerate(text.split("\n")) if (line := x.strip(" \t\r\x0b\x0c"))]
+    found = np.array([
+        (at, len(line), xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass"))) for at, line in lines
+    ], LINE)
+    stretches = set()
+    for i, (_, line) in enumerate(lines):
+        stretches.add(line)
+        for step in (1, -1) if len(line) < least_chars else ():
+            end, chars = i, len(line)
+            while chars < least_chars and 0 <= end + step < len(lines):
+                end += step
+                chars += len(lines[end][1])
+            if chars >= least_chars:
+                stretches.add("\n".join(x for _, x in lines[min(i, end) : max(i, end) + 1]))
+    # Another seed than that of the lines, so that a chance collision here deletes nothing.
+    return found, [xxhash.xxh3_64_intdigest(x.encode("utf-8", "surrogatepass"), 1) - 2**63 for x in stretches]
 
 
 def delete_shared_lines(docs: DataFrame, least_chars: int = 25) -> DataFrame:
@@ -88,42 +140,42 @@ def delete_shared_lines(docs: DataFrame, least_chars: int = 25) -> DataFrame:
     compared with each other.
     """
     version = F.xxhash64("text")
-    line = F.trim("line", F.lit(" \t\r\x0b\x0c"))
-    lines = (
-        docs.where("doc_id is not null").select("doc_id", version.alias("version"),
-                                                F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .select("doc_id", "version", "at", F.length(line).cast("int").alias("chars"),
-                F.xxhash64(line).alias("h"), F.xxhash64(F.lit(1), line).alias("h2"))
-        .where("chars > 0")
+
+    def read(frames):
+        for frame in frames:
+            rows = [read_lines(text, least_chars) for text in frame["text"]]
+            yield pd.DataFrame({
+                "id": frame["id"], "version": frame["version"],
+                "lines": [x.tobytes() for x, _ in rows], "keys": [keys for _, keys in rows],
+            })
+
+    lines = stored(
+        docs.where("doc_id is not null and text is not null")
+        .select(F.col("doc_id").cast("long").alias("id"), version.alias("version"), "text")
+        .mapInPandas(read, "id long, version long, lines binary, keys array<long>")
+        .dropDuplicates(["id", "version"]), "lines",
     )
+    keys = lines.select("id", "version", F.explode("keys").alias("key"))
     shared = (
-        lines.groupBy("h", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
         .where("first < last").drop("last")
     )
-    found = lines.join(shared, ["h", "h2"])
-    holders = found.where("doc_id = first").groupBy("h", "h2").agg(
-        F.sort_array(F.collect_set("at")).alias("places")
-    )
-    later = found.where("doc_id > first").join(holders, ["h", "h2"])
-    per_doc = later.groupBy("doc_id", "version").agg(
-        F.collect_set(F.struct("first", "at", "chars", "places")).alias("shared")
-    )
+    partners = keys.join(shared, "key").where("id > first").select("id", "version", "first").distinct()
+    earlier = lines.select(F.col("id").alias("first"), F.col("lines").alias("earlier"))
+    pairs = partners.join(lines.drop("keys"), ["id", "version"]).join(earlier, "first")
 
     def align(frames):
         for frame in frames:
-            deleted = []
-            for entries in frame["shared"]:
-                partners = defaultdict(list)
-                for x in entries:
-                    partners[x["first"]].append((x["at"], x["chars"], tuple(x["places"])))
-                deleted.append(sorted(
-                    at for pair in partners.values() for at in common_blocks(pair, least_chars)
-                ))
-            yield pd.DataFrame({
-                "_id": frame["doc_id"], "_version": frame["version"], "_deleted": deleted,
-            })
-
-    deleted = per_doc.mapInPandas(align, "_id long, _version long, _deleted array<int>")
+            yield pd.DataFrame({"_id": frame["id"], "_version": frame["version"], "_deleted": [
+                common_blocks(np.frombuffer(a, LINE), np.frombuffer(b, LINE), least_chars)
+                for a, b in zip(frame["lines"], frame["earlier"], strict=True)
+            ]})
+
+    deleted = (
+        pairs.select("id", "version", "lines", "earlier")
+        .mapInPandas(align, "_id long, _version long, _deleted array<int>").where(F.size("_deleted") > 0)
+        .groupBy("_id", "_version").agg(F.array_distinct(F.flatten(F.collect_list("_deleted"))).alias("_deleted"))
+    )
     all_lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_deleted")
     return (
