@@ -23,6 +23,13 @@ KINDS = (
 )
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 LETTERS = 95  # printable ASCII, from the space on
+# Short names usual in paths and programs, whose letters follow each other unlike those of prose.
+NAMES = (
+    "src main java org com net www http https html css img js json xml yaml txt csv pdf png jpg usr bin lib tmp var etc "
+    "home opt dev api app cfg config ctx str ptr num idx len max min msg btn url uri db sql id key val fn args test "
+    "utils http2 utf8 sha256 x86 v1 v2 py cpp gcc npm git docs index static assets user get set is has new old"
+).split()
+RULERS = ("=" * 24, "-" * 24, "_" * 24, "+" * 8, "/" * 4, "=-" * 8, "-=" * 4, "+-----" * 4 + "+", "x" * 8, "X" * 8)
 
 
 def _spans(text: Column, order: int, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -57,19 +64,49 @@ def base_spans(text: Column) -> Column:
     return F.concat(*[_spans(text, i, *kind) for i, kind in enumerate(KINDS)])
 
 
+def _identifiers(words: Column) -> Column:
+    """An identifier made of each word, the one after it, short names and a number, in one of the usual forms."""
+
+    def write(word: Column, i: Column) -> Column:
+        draw = F.xxhash64(word, i)
+        names = F.split(F.lit(" ".join(NAMES)), " ")
+        name, other = (F.get(names, F.pmod(x, F.lit(len(NAMES))).cast("int")) for x in (draw, F.xxhash64(draw)))
+        one, two = F.lower(word), F.lower(F.coalesce(F.get(words, i + 1), word))
+        day = F.date_add(F.lit("1990-01-01").cast("date"), F.pmod(draw, F.lit(15_000)).cast("int")).cast("string")
+        number = F.pmod(draw, F.lit(10_007)).cast("string")
+        forms = (
+            F.concat_ws("/", name, other, one, two),
+            F.concat(name, F.initcap(one), F.initcap(two), F.initcap(name), F.initcap(other)),
+            F.concat_ws("_", one, name, two, number),
+            F.concat_ws("-", one, two, name, number),
+            F.upper(F.concat_ws("_", name, one, two)),
+            F.concat(F.lit("/"), name, F.lit("/"), F.translate(day, "-", "/"), F.lit("/"), one, F.lit("-"), two),
+            F.concat(F.initcap(one), F.initcap(name), number, F.initcap(two), F.lit("/"), F.initcap(name)),
+            F.concat(F.lit("--"), name, F.lit("-"), one, F.lit("="), two, F.lit("_"), day),
+        )
+        written = F.lit(None).cast("string")
+        for k, form in enumerate(forms):
+            written = F.when(F.pmod(draw, F.lit(len(forms))) == k, form).otherwise(written)
+        return written
+
+    return F.transform(words, write)
+
+
 def corpus_samples(docs: DataFrame) -> DataFrame:
     """Labelled strings (``value``, ``random``) for training, from all documents.
 
-    Ordinary are words of ten letters or more. Random are digests of the document ids,
-    written in hexadecimal and in base 64, the two forms in which keys are mostly written.
+    Ordinary are words of ten letters or more, the paths, names and options that can be made of
+    them, and rulers. Random are digests of the document ids, written in hexadecimal and in
+    base 64, the two forms in which keys are mostly written. Every document adds its share of each
+    kind, so their proportions do not depend on the number of documents.
     """
     words = F.regexp_extract_all("text", F.lit(r"\b[A-Z]?[a-z]{9,}\b"), F.lit(0))
     digest = F.sha2(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 256)
-    ordinary = docs.select(F.explode(words).alias("value"), F.lit(False).alias("random"))
-    return ordinary.unionByName(docs.select(
-        F.explode(F.array(F.substring(digest, 1, 32), F.base64(F.unhex(digest)))).alias("value"),
-        F.lit(True).alias("random"),
-    ))
+    named = docs.select("doc_id", F.coalesce(words, F.array().cast("array<string>")).alias("words"))
+    ordinary = F.concat("words", _identifiers(F.concat("words", F.array(F.lit("identifier")))), F.array(*map(F.lit, RULERS)))
+    random = F.array(F.substring(digest, 1, 32), F.base64(F.unhex(digest)))
+    labelled = lambda values, kind: F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(kind).alias("random")))
+    return named.select(F.explode(F.concat(labelled(ordinary, False), labelled(random, True))).alias("s")).select("s.*")
 
 
 def _pair(text: Column, at: Column) -> Column:
@@ -82,8 +119,9 @@ def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random over ordinary, of each pair of printable ASCII characters.
 
     Entry ``95 * a + b`` compares how likely ``b`` follows ``a``. Where a model has seen ``a`` rarely,
-    it falls back on how common ``b`` is in all its strings. Only the counts of pairs, at most
-    18,050 rows, reach the driver.
+    it falls back on how common ``b`` is in all its strings. What counts as rare is a share of all
+    pairs, so more samples of the same kinds do not change the ratios. Only the counts of pairs,
+    at most 18,050 rows, reach the driver.
     """
     usable = samples.where(F.col("value").rlike(r"^[\x20-\x7e]{2,}$"))
     pairs = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: _pair(F.col("value"), i))
@@ -92,11 +130,12 @@ def train(samples: DataFrame) -> list[float]:
     logs = {}
     for kind in (True, False):
         table = [[seen.get((kind, a * LETTERS + b), 0) for b in range(LETTERS)] for a in range(LETTERS)]
-        common = [sum(column) + 0.5 for column in zip(*table, strict=True)]
+        prior = max(sum(map(sum, table)), 1) / 3000
+        common = [sum(column) + prior / LETTERS for column in zip(*table, strict=True)]
         common = [x / sum(common) for x in common]
         for a, row in enumerate(table):
             logs[kind, a] = [
-                math.log((n + 5 * share) / (sum(row) + 5)) for n, share in zip(row, common, strict=True)
+                math.log((n + prior * share) / (sum(row) + prior)) for n, share in zip(row, common, strict=True)
             ]
     return [r - o for a in range(LETTERS) for r, o in zip(logs[True, a], logs[False, a], strict=True)]
 
