@@ -33,8 +33,8 @@ def lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies, the one with the smallest doc_id."""
-    copies = near_dedup.find_near_copies(docs).where("not kept").select(F.col("doc_id").alias("_id")).distinct()
+    """Keeps one document of each group that is alike to 80 percent, the one with the smallest doc_id."""
+    copies = near_dedup.find_near_copies(docs, percent=80).where("not kept").select(F.col("doc_id").alias("_id")).distinct()
     return docs.join(copies, F.col("doc_id") == F.col("_id"), "left_anti")
 
 

@@ -8,6 +8,8 @@ The groups that result are then compared exactly, on their full sets of word shi
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -21,13 +23,23 @@ from tierflow.llm.words import scramble, window_hashes, word_hashes, word_list
 
 SHINGLE = 5
 COORDINATES = 32
-MATCHES = 18  # of 32; a pair of similarity 0.85 agrees in fewer once in some 20,000 cases
 LIST_ROWS = 512
 SET_ROWS = 256
 _FACTORS = scramble(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _MASKS = scramble(np.arange(101, 101 + COORDINATES, dtype=np.uint64))
 
 
+def least_matches(percent: int) -> int:
+    """Coordinates in which a pair of that similarity agrees, but for one case in 15,000 or fewer."""
+    p, missed, count = percent / 100, 0.0, 0
+    while count < COORDINATES:
+        missed += comb(COORDINATES, count) * p**count * (1 - p) ** (COORDINATES - count)
+        if missed > 1 / 15_000:
+            break
+        count += 1
+    return max(count, 1)
+
+
 def shingles(text: str | None) -> np.ndarray:
     """The document's distinct five-word shingles as sorted hashes; a shorter text is one shingle."""
     hashes = word_hashes(word_list(text, lower=True))
@@ -87,8 +99,8 @@ def _links(ids: np.ndarray, side: np.ndarray, across: bool, alike) -> list[tuple
     return list(zip(ids[moved].tolist(), ids[labels[moved]].tolist(), strict=True))
 
 
-def _candidates(sets: DataFrame, tasks: int) -> DataFrame:
-    """Links between sets that agree in ``MATCHES`` coordinates or more."""
+def _candidates(sets: DataFrame, tasks: int, matches: int) -> DataFrame:
+    """Links between sets that agree in ``matches`` coordinates or more."""
     words = F.transform(F.sequence(F.lit(0), F.lit(COORDINATES - 1)), lambda i: F.substring(
         F.hex("signature"), (i * 8 + 1).cast("int"), F.lit(8)
     ))
@@ -97,8 +109,8 @@ def _candidates(sets: DataFrame, tasks: int) -> DataFrame:
     ordered = F.array_sort(F.collect_list(F.struct("posts", "coordinate", "value")))
     prefixes = (
         posted.join(common, ["coordinate", "value"]).groupBy("id").agg(ordered.alias("p"))
-        .where(F.size("p") >= MATCHES)
-        .select("id", F.explode(F.slice("p", F.lit(1), F.size("p") - (MATCHES - 1))).alias("p"))
+        .where(F.size("p") >= matches)
+        .select("id", F.explode(F.slice("p", F.lit(1), F.size("p") - (matches - 1))).alias("p"))
         .select("id", "p.*").join(sets.select("id", "signature"), "id")
     )
 
@@ -111,7 +123,7 @@ def _candidates(sets: DataFrame, tasks: int) -> DataFrame:
             seen.add(members)
             own = signatures[rows]
             found.update(_links(ids[rows], side[rows], key[-1] != key[-2], lambda r, own=own: (
-                (own[r][:, None] == own).sum(2) >= MATCHES
+                (own[r][:, None] == own).sum(2) >= matches
             )))
         return pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
 
@@ -169,7 +181,7 @@ def find_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
         .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "sets",
     )
     tasks = max(1, sets.count() // 2000)
-    loose = connected(_candidates(sets, tasks))
+    loose = connected(_candidates(sets, tasks, least_matches(percent)))
     sizes = loose.groupBy("component").agg(F.count("*").alias("members"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     # The same plan at every size: beyond a broadcast's reach the texts have to move anyway.
