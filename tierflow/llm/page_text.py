@@ -170,19 +170,33 @@ def _hash(line: str) -> int:
     return xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) - 2**63
 
 
+def _body(tree: str, blocks: list[tuple[int, str]]) -> int:
+    """Hash of all text in places that may hold content."""
+    content = content_nodes(tree)
+    return _hash("\n".join(line for n, line in blocks if n >= 0 and content[n]))
+
+
 def induce_wrappers(pages: DataFrame, least_share: float = 0.8, least_pages: int = 8) -> DataFrame:
     """Per host: ``template``, its most common tree, and ``fixed``, the texts of its template.
 
     ``pages`` has ``host`` and ``html``. A text is fixed if it fills the same node on at least
-    ``least_share`` of the host's pages; hosts with fewer than ``least_pages`` have none.
+    ``least_share`` of the host's pages; hosts with fewer than ``least_pages`` have none. Pages
+    with the same article count as one here, so that an article with many copies is no template.
     """
-    trees = pages.mapInPandas(
-        lambda frames: (pd.DataFrame({"host": f["host"], "tree": [read_page(x)[0] for x in f["html"]]}) for f in frames),
-        "host string, tree string",
-    ).groupBy("host", "tree").count()
+
+    def read(frames):
+        for frame in frames:
+            rows = []
+            for host, page in frame[["host", "html"]].itertuples(index=False):
+                tree, blocks = read_page(page)
+                rows += [(host, tree, None), (host, None, _body(tree, blocks))]
+            yield pd.DataFrame(rows, columns=["host", "tree", "body"]).astype({"body": "Int64"})
+
+    # Trees and bodies are counted in rows of their own, as few trees but many bodies differ.
+    counts = pages.mapInPandas(read, "host string, tree string, body long").groupBy("host", "tree", "body").count()
+    tree = F.when(F.col("tree").isNotNull(), F.struct("count", "tree"))
     templates = stored(
-        trees.groupBy("host").agg(F.max(F.struct("count", "tree"))["tree"].alias("template"), F.sum("count").alias("pages")),
-        "templates",
+        counts.groupBy("host").agg(F.max(tree)["tree"].alias("template"), F.count("body").alias("pages")), "templates",
     )
 
     def place(frames):
@@ -190,15 +204,16 @@ def induce_wrappers(pages: DataFrame, least_share: float = 0.8, least_pages: int
             rows = []
             for host, page, template in frame[["host", "html", "template"]].itertuples(index=False):
                 tree, blocks = read_page(page)
-                nodes = align(tree, template)
-                rows += [(host, node, text) for node, text in {
+                nodes, body = align(tree, template), _body(tree, blocks)
+                rows += [(host, node, text, body) for node, text in {
                     (nodes[n], _hash(line)) for n, line in blocks if n >= 0 and nodes[n] >= 0
                 }]
-            yield pd.DataFrame(rows, columns=["host", "node", "text"])
+            yield pd.DataFrame(rows, columns=["host", "node", "text", "body"])
 
     shared = pages.join(templates.where(F.col("pages") >= least_pages), "host").select("host", "html", "template")
     fixed = (
-        shared.mapInPandas(place, "host string, node int, text long").groupBy("host", "node", "text").count()
+        shared.mapInPandas(place, "host string, node int, text long, body long").distinct()
+        .groupBy("host", "node", "text").count()
         .join(templates, "host").where(F.col("count") >= least_share * F.col("pages"))
         .groupBy("host").agg(F.collect_list(F.struct("node", "text")).alias("fixed"))
     )
