@@ -95,7 +95,8 @@ def language_profiles(docs: DataFrame, common_words: int = 24, least_words: int
 
     Counts cover all documents. Common words are sought among words of one to four letters, as
     the function words of a language are short. Languages with fewer than ``least_words`` such
-    words in all have no profile, nor have documents without a language.
+    words in all have no profile, nor have documents without a language. For these there is a row
+    without a language, with the character classes of all documents and no words.
     """
     known = docs.where("lang is not null and text is not null")
     counts = (
@@ -112,18 +113,19 @@ def language_profiles(docs: DataFrame, common_words: int = 24, least_words: int
         .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
     )
     n = len(CLASSES) + 1
-    sums = known.select("lang", F.size(F.split("text", GAP)).alias("words"),
+    sums = stored(docs.where("text is not null").select("lang", F.size(F.split("text", GAP)).alias("words"),
                         class_counts(F.col("text")).alias("c")).groupBy("lang").agg(
         F.sum("words").cast("double").alias("words"),
         F.array(*[F.sum(F.get("c", F.lit(i))) for i in range(n)]).alias("class_reference"),
-    )
+    ), "class-counts")
     per_word = F.transform("top", lambda t: t["count"].cast("double"))
+    rest = sums.agg(F.array(*[F.sum(F.get("class_reference", F.lit(i))) for i in range(n)]).alias("class_reference"))
     return top.join(sums, "lang").select(
         "lang", F.transform("top", lambda t: t["word"]).alias("common"), "class_reference",
         F.concat(per_word, F.array(
             F.col("words") - F.aggregate(per_word, F.lit(0.0), lambda s, v: s + v)
         )).alias("word_reference"),
-    )
+    ).unionByName(rest.withColumn("lang", F.lit(None).cast("string")), allowMissingColumns=True)
 
 
 def common_counts(short: Column, n_words: Column, common: Column) -> Column:
@@ -152,10 +154,11 @@ def judge(
     ``base_failed``: under 20 words, or over 30 percent of them in repeated windows of eight.
     ``kept`` is false if that holds, or if the document has ``least_words`` words or more and
     lies further than a limit from its language's profile. A null text has no words. Where a
-    language has no profile the distances are null and only the counts decide. Columns of the
-    new names that ``docs`` already has are replaced.
+    language has no profile, the character classes are compared with those of all documents and
+    the word distance is null. Columns of the new names that ``docs`` already has are replaced.
     """
     profiles = stored(language_profiles(docs), "language-profiles").withColumnRenamed("lang", "_lang")
+    everywhere = F.array(*[F.lit(x).cast("double") for x in profiles.where("_lang is null").first()["class_reference"]])
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     counted = docs.withColumns({"_words": words_of(text), "_classes": class_counts(text)}).withColumns({
@@ -174,7 +177,9 @@ def judge(
         "word_distance": F.when(long_enough, divergence(
             common_counts(F.col("_short"), F.col("n_words"), F.col("common")), F.col("word_reference")
         )),
-        "class_distance": F.when(long_enough, divergence(F.col("_classes"), F.col("class_reference"))),
+        "class_distance": F.when(long_enough, divergence(
+            F.col("_classes"), F.coalesce("class_reference", everywhere)
+        )),
     })
     far = (F.col("word_distance") > word_limit) | (F.col("class_distance") > class_limit)
     return measured.withColumn(
