@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tierflow.llm import (
     bpe,
     embedding_dedup,
+    language_id,
     line_dedup,
     near_dedup,
     packing,
@@ -112,3 +113,11 @@ def run_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
+
+
+def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them; ``held_out`` marks the others."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+    docs = _table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text", "lang")
+    network = language_id.fit(docs.where("not held_out"))
+    return language_id.identify(docs.drop("lang"), network).drop("text")
