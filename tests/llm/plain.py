@@ -106,3 +106,26 @@ def fixed_secrets(text):
     found += [(m.start(), 1, "access", m.end()) for m in re.finditer(r"AKIA[A-Z0-9]+", text) if len(m.group()) >= 18]
     found += [(m.start(), 2, "hex", m.end()) for m in re.finditer(r"[0-9a-f]+", text) if len(m.group()) >= 16]
     return sorted(found)
+
+
+def without_shared_lines(docs, least_chars=25):
+    """{doc_id: text} without the runs of neighbouring lines that an earlier document has as often."""
+    blank = " \t\r\x0b\x0c"
+    lines = {i: [(at, x.strip(blank)) for at, x in enumerate(text.split("\n")) if x.strip(blank)] for i, text in docs if text}
+    most, out = Counter(), dict(docs)
+    for i in sorted(lines):
+        own, gone = Counter(), set()
+        for a in range(len(lines[i])):
+            for b in range(a + 1, len(lines[i]) + 1):
+                run = tuple(x for _, x in lines[i][a:b])
+                if sum(map(len, run)) < least_chars:
+                    continue
+                own[run] += 1
+                if own[run] <= most[run]:
+                    gone.update(at for at, _ in lines[i][a:b])
+                if sum(map(len, run[1:])) >= least_chars and sum(map(len, run[:-1])) >= least_chars:
+                    break  # longer runs are covered by shorter ones
+        for run, n in own.items():
+            most[run] = max(most[run], n)
+        out[i] = "\n".join(x for at, x in enumerate(out[i].split("\n")) if at not in gone)
+    return out

@@ -1,28 +1,28 @@
 """Removes lines that a document shares with earlier ones, by patience alignment.
 
-Every line, and every shortest stretch of lines that is long enough to be deleted, leads to the
-earliest document that holds it. The two documents are then aligned in all lines they share, no
-matter which document held those first: lines unique in both anchor the alignment, and the
-blocks between anchors are matched in turn. Aligned common blocks are deleted from the later
-document. A line that thousands of documents share yields one partner for each of them, never
-all pairs.
+A short line says little: documents that have nothing else in common share headings, or ``else:``. So
+partners are found by rare lines: lines of 25 characters or more, or as many neighbouring lines as
+that takes. Each leads to the earliest document that has it. What a document shares with such a
+partner is then aligned, and the aligned blocks are deleted from the later document.
+
+Only places of shared lines travel, never whole documents, so the work grows with the number of
+lines, whether a line is in two documents or in millions.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import accumulate
 
-import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.llm.skew import join_summary
 from tierflow.llm.storage import stored
 
-LINE = np.dtype([("at", "<i4"), ("chars", "<i4"), ("hash", "<u8")])
-
 
 def longest_rise(values: list[int]) -> list[int]:
     """Indexes of a longest strictly increasing subsequence."""
@@ -80,112 +80,107 @@ def patience(a: list, b: list) -> list[tuple[int, int]]:
     return found
 
 
-def common_blocks(later: np.ndarray, earlier: np.ndarray, least_chars: int) -> list[int]:
-    """Positions of the lines to delete from the later of two documents, given as ``LINE`` arrays.
+def rare_lines(text: str, least_chars: int) -> list[tuple[int, int, int]]:
+    """Hash, first and last line of every shortest stretch of ``least_chars`` characters or more.
 
-    A block is a run of aligned lines that follow each other in both documents once the lines that
-    only one of them has are left out. What an alignment leaves over is aligned again, so blocks
-    in another order are found too; every line of the earlier document is used once.
-    """
-    later = later[np.isin(later["hash"], earlier["hash"])]
-    earlier = earlier[np.isin(earlier["hash"], later["hash"])]
-    a, b, chars = later["hash"].tolist(), earlier["hash"].tolist(), later["chars"].tolist()
-    left_a, left_b, blocks = list(range(len(a))), list(range(len(b))), []
-    while pairs := sorted(patience([a[i] for i in left_a], [b[j] for j in left_b])):
-        before = (-2, -2)
-        for i, j in ((left_a[i], left_b[j]) for i, j in pairs):
-            if (i, j) != (before[0] + 1, before[1] + 1):
-                blocks.append([])
-            blocks[-1].append(i)
-            before = i, j
-        used_a, used_b = {i for i, _ in pairs}, {j for _, j in pairs}
-        left_a = [x for i, x in enumerate(left_a) if i not in used_a]
-        left_b = [x for j, x in enumerate(left_b) if j not in used_b]
-    places = later["at"].tolist()
-    return [places[i] for block in blocks if sum(chars[i] for i in block) >= least_chars for i in block]
-
-
-def read_lines(text: str, least_chars: int) -> tuple[np.ndarray, list[int]]:
-    """The lines that are not blank, as a ``LINE`` array, and hashes by which to find partners.
-
-    Hashed are each line and the shortest stretches of ``least_chars`` characters that start and
-    end with it. Together these stretches cover every common passage of that length, even if
-    each of its lines alone has an earlier holder elsewhere.
+    A stretch starts or ends with each line that is not blank; blank ones are passed over. Together
+    they cover every common passage of that length, and never reach beyond it. The number of equal
+    stretches before it is part of a stretch's hash, so a second copy only meets a second copy.
     """
     lines = [(at, line) for at, x in enumerate(text.split("\n")) if (line := x.strip(" \t\r\x0b\x0c"))]
-    found = np.array([
-        (at, len(line), xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass"))) for at, line in lines
-    ], LINE)
+    ends = list(accumulate((len(line) for _, line in lines), initial=0))
     stretches = set()
-    for i, (_, line) in enumerate(lines):
-        stretches.add(line)
-        for step in (1, -1) if len(line) < least_chars else ():
-            end, chars = i, len(line)
-            while chars < least_chars and 0 <= end + step < len(lines):
-                end += step
-                chars += len(lines[end][1])
-            if chars >= least_chars:
-                stretches.add("\n".join(x for _, x in lines[min(i, end) : max(i, end) + 1]))
-    # Another seed than that of the lines, so that a chance collision here deletes nothing.
-    return found, [xxhash.xxh3_64_intdigest(x.encode("utf-8", "surrogatepass"), 1) - 2**63 for x in stretches]
+    for i in range(len(lines)):
+        to = bisect_left(ends, ends[i] + least_chars)
+        if to < len(ends):
+            stretches.add((i, to))
+        start = bisect_right(ends, ends[i + 1] - least_chars) - 1
+        if start >= 0:
+            stretches.add((start, i + 1))
+    seen, found = Counter(), []
+    for i, to in sorted(stretches):
+        data = "\n".join(line for _, line in lines[i:to]).encode("utf-8", "surrogatepass")
+        name = xxhash.xxh3_64_intdigest(data)
+        found.append((xxhash.xxh3_64_intdigest(data, seen[name] + 1) - 2**63, lines[i][0], lines[to - 1][0]))
+        seen[name] += 1
+    return found
 
 
-def delete_shared_lines(docs: DataFrame, least_chars: int = 25) -> DataFrame:
-    """``docs`` with ``text`` cleared of shared lines, and ``n_lines`` and ``n_deleted``.
+def aligned_lines(shared: list) -> tuple[list[int], int]:
+    """Lines to delete from the later of two documents, and how many of them stand in another order.
+
+    ``shared`` has ``start`` and ``end`` of each common stretch in the later document, and ``first``, its
+    start in the earlier one. The alignment says which blocks follow each other in both.
+    """
+    later = sorted(range(len(shared)), key=lambda i: (shared[i]["start"], shared[i]["end"]))
+    earlier = sorted(range(len(shared)), key=lambda i: (shared[i]["first"], shared[i]["end"] - shared[i]["start"]))
+    in_order = {later[i] for i, _ in patience(later, earlier)}
+    gone, kept_order = set(), set()
+    for i, x in enumerate(shared):
+        lines = range(x["start"], x["end"] + 1)
+        gone.update(lines)
+        if i in in_order:
+            kept_order.update(lines)
+    return sorted(gone), len(gone - kept_order)
 
-    Lines are what line feeds separate, compared without outer white space; blank lines are never
-    shared. Of the documents that hold a line, the one with the smallest doc_id keeps it. Blocks
-    of fewer than ``least_chars`` characters stay, as short lines coincide by chance. Null
-    texts, and documents without an id, stay as they are; rows that repeat an id are never
-    compared with each other.
+
+def delete_shared_lines(docs: DataFrame, least_chars: int = 25) -> DataFrame:
+    """``docs`` with ``text`` cleared of shared lines, and ``n_lines``, ``n_deleted`` and ``n_moved``.
+
+    Lines are what line feeds separate, compared without outer white space. A line goes if it belongs
+    to neighbouring lines, blank ones aside, of ``least_chars`` characters or more in all that a
+    document with a smaller doc_id has as neighbours too. If a document repeats them, only as many
+    copies go as an earlier one has. Blank lines stay. ``n_moved`` counts deleted lines that stand in
+    another order than in the earlier document. Null texts, and documents without an id, stay as
+    they are; rows that repeat an id are never compared with each other.
     """
     version = F.xxhash64("text")
 
     def read(frames):
         for frame in frames:
-            rows = [read_lines(text, least_chars) for text in frame["text"]]
-            yield pd.DataFrame({
-                "id": frame["id"], "version": frame["version"],
-                "lines": [x.tobytes() for x, _ in rows], "keys": [keys for _, keys in rows],
-            })
+            rows = [
+                (doc_id, mark, *found) for doc_id, mark, text in frame.itertuples(index=False)
+                for found in rare_lines(text, least_chars)
+            ]
+            yield pd.DataFrame(rows, columns=["id", "version", "key", "start", "end"])
 
     lines = stored(
         docs.where("doc_id is not null and text is not null")
         .select(F.col("doc_id").cast("long").alias("id"), version.alias("version"), "text")
-        .mapInPandas(read, "id long, version long, lines binary, keys array<long>")
-        .dropDuplicates(["id", "version"]), "lines",
+        .mapInPandas(read, "id long, version long, key long, start int, end int"), "rare-lines",
     )
-    keys = lines.select("id", "version", F.explode("keys").alias("key"))
-    shared = (
-        keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        .where("first < last").drop("last")
+    shared = stored(
+        lines.groupBy("key").agg(F.min(F.struct("id", "start")).alias("f"), F.max("id").alias("last"), F.count("*").alias("times"))
+        .where("f.id < last").select("key", F.col("f.id").alias("partner"), F.col("f.start").alias("first"), "times"), "shared-lines",
     )
-    partners = keys.join(shared, "key").where("id > first").select("id", "version", "first").distinct()
-    earlier = lines.select(F.col("id").alias("first"), F.col("lines").alias("earlier"))
-    pairs = partners.join(lines.drop("keys"), ["id", "version"]).join(earlier, "first")
+    matches = join_summary(lines, shared, "key", "times").where("id > partner")
+    pairs = matches.groupBy("id", "version", "partner").agg(F.collect_set(F.struct("start", "end", "first")).alias("shared"))
 
     def align(frames):
         for frame in frames:
-            yield pd.DataFrame({"_id": frame["id"], "_version": frame["version"], "_deleted": [
-                common_blocks(np.frombuffer(a, LINE), np.frombuffer(b, LINE), least_chars)
-                for a, b in zip(frame["lines"], frame["earlier"], strict=True)
-            ]})
+            rows = [aligned_lines(list(shared)) for shared in frame["shared"]]
+            yield pd.DataFrame({
+                "_id": frame["id"], "_version": frame["version"], "_deleted": [x for x, _ in rows], "_moved": [n for _, n in rows],
+            })
 
     deleted = (
-        pairs.select("id", "version", "lines", "earlier")
-        .mapInPandas(align, "_id long, _version long, _deleted array<int>").where(F.size("_deleted") > 0)
-        .groupBy("_id", "_version").agg(F.array_distinct(F.flatten(F.collect_list("_deleted"))).alias("_deleted"))
+        pairs.select("id", "version", "shared").mapInPandas(align, "_id long, _version long, _deleted array<int>, _moved long")
+        .groupBy("_id", "_version")
+        .agg(F.array_distinct(F.flatten(F.collect_list("_deleted"))).alias("_deleted"), F.sum("_moved").alias("_moved"))
     )
-    all_lines = F.split("text", "\n")
+    blank = r"^[ \t\r\x0b\x0c]*$"
+    gone = F.filter("_deleted", lambda i: ~F.get("_lines", i).rlike(blank))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_deleted")
     return (
         docs.join(deleted, (F.col("doc_id") == F.col("_id")) & (version == F.col("_version")), "left")
-        .withColumns({"_lines": all_lines, "n_deleted": F.greatest(F.size("_deleted"), F.lit(0)).cast("long")})
+        .withColumn("_lines", F.split("text", "\n")).withColumn("_deleted", gone)
         .withColumns({
             "n_lines": F.greatest(F.size("_lines"), F.lit(0)).cast("long"),
-            "text": F.when(F.col("n_deleted") > 0, F.array_join(
+            "n_deleted": F.greatest(F.size("_deleted"), F.lit(0)).cast("long"),
+            "n_moved": F.least(F.coalesce("_moved", F.lit(0)), F.greatest(F.size("_deleted"), F.lit(0))).cast("long"),
+            "text": F.when(F.size("_deleted") > 0, F.array_join(
                 F.transform(kept, lambda i: F.get("_lines", i)), "\n"
             )).otherwise(F.col("text")),
         })
-        .drop("_id", "_version", "_deleted", "_lines")
+        .drop("_id", "_version", "_deleted", "_lines", "_moved")
     )
