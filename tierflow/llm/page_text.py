@@ -21,22 +21,24 @@ from tierflow.llm.storage import stored
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe|title)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>""",
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>""",
     re.S | re.I,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
     "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub",
     "sup", "time", "tt", "u", "var", "wbr",
 }
-# Elements that are never part of an article, and words that name such parts.
+# Elements that are never part of an article, and whole class names that such parts usually have.
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu"
-    r"|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
-    r"(?:$|[\s_-])", re.I,
+ASIDE_NAME = re.compile(
+    r"(?:(?:site|page|main|top|bottom|global|primary|secondary|left|right|post|article|entry|user|cookie|social|google|mobile)[_-]?)?"
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|respond|cookies?|consent|disqus|footer|header|masthead|menu"
+    r"|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor|sponsored|subscribe|widget)"
+    r"(?:[_-]?(?:area|bar|banner|block|box|buttons?|container|form|icons|inner|items?|links?|list|menu|notice|posts?|section|slot|thread|unit"
+    r"|wrapper|wrap|[0-9]+))?", re.I,
 )
 # Opening one of these ends an open element of the same set, as browsers do.
 SIBLINGS = ({"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"})
@@ -46,7 +48,8 @@ def read_page(page: str) -> tuple[str, list[tuple[int, str]]]:
     """The page's tree, and its blocks of text with the number of the node that holds each.
 
     The tree is written as one line per node, ``depth label``, where equal siblings count as one
-    node. Labels of parts that are no content begin with ``-``, those of the article with ``+``.
+    node. Labels begin with ``+`` for an article, ``-`` for an element that is none, ``~`` for one with the
+    name of such parts, and ``=`` for an article with such a name.
     """
     nodes: list[str] = []
     children: dict[tuple[int, str], int] = {}
@@ -84,10 +87,11 @@ def read_page(page: str) -> tuple[str, list[tuple[int, str]]]:
         if tag in EMPTY:
             continue
         names = " ".join(x.strip("\"'") for x in NAMES.findall(m.group(4)))
-        if tag in ASIDE or (names and tag not in ("html", "body") and ASIDE_NAMES.search(names)):
-            sign = "-"
+        named = tag not in ("html", "body") and any(map(ASIDE_NAME.fullmatch, names.split()))
+        if tag in ("article", "main"):
+            sign = "=" if named else "+"
         else:
-            sign = "+" if tag in ("article", "main") else ""
+            sign = "-" if tag in ASIDE else "~" if named else ""
         parent, label = stack[-1][1] if stack else -1, f"{sign}{tag} {names}".strip()
         if (parent, label) not in children:
             children[parent, label] = len(nodes)
@@ -154,16 +158,38 @@ def align(tree: str, template: str) -> tuple[int, ...]:
 def content_nodes(tree: str) -> tuple[bool, ...]:
     """Which nodes may hold content: inside the article, if there is one, and in no aside part.
 
-    A header inside the article belongs to the page's furniture as well.
+    A header inside the article belongs to the page's furniture as well. Teasers and comments may be
+    articles too, so an article in an aside part counts only if there is no other; then the parts that
+    hold it are no asides, whatever they are called. Without an article the same holds for the main
+    heading, but only a name or a form around the page can be overruled.
     """
-    inside, shut = [], []
-    for line in tree.split("\n") if tree else []:
-        parent, label = line.split(" ", 1)
-        up = int(parent)
-        shut.append(label[0] == "-" or (up >= 0 and shut[up]))
-        inside.append(label[0] == "+" or (up >= 0 and inside[up]))
-    within = any(i and not s for i, s in zip(inside, shut, strict=True))
-    return tuple(not s and (i or not within) for i, s in zip(inside, shut, strict=True))
+    rows = [line.split(" ", 1) for line in tree.split("\n")] if tree else []
+    up, labels = [int(parent) for parent, _ in rows], [label for _, label in rows]
+
+    def around(wanted) -> set[int]:
+        found = set()
+        for i in (i for i, label in enumerate(labels) if wanted(label)):
+            while i >= 0 and i not in found:
+                found.add(i)
+                i = up[i]
+        return found
+
+    def opened(excused: set[int]) -> tuple[list[bool], bool]:
+        inside, shut = [], []
+        for i, label in enumerate(labels):
+            shut.append((label[0] in "-~=" and i not in excused) or (up[i] >= 0 and shut[up[i]]))
+            inside.append(label[0] in "+=" or (up[i] >= 0 and inside[up[i]]))
+        within = any(i and not s for i, s in zip(inside, shut, strict=True))
+        return [not s and (i or not within) for i, s in zip(inside, shut, strict=True)], within
+
+    found, within = opened(set())
+    articles = around(lambda label: label[0] == "+") or around(lambda label: label[0] == "=")
+    if articles and not within:
+        found, _ = opened(articles)
+    elif not articles:
+        heading = around(lambda label: label.split(" ", 1)[0] == "h1")
+        found, _ = opened({i for i in heading if labels[i][0] == "~" or labels[i].startswith("-form")})
+    return tuple(found)
 
 
 def _hash(line: str) -> int:
@@ -237,7 +263,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 tree, blocks = read_page(page)
                 content, nodes = content_nodes(tree), align(tree, template or "")
                 known = {(x["node"], x["text"]) for x in fixed} if fixed is not None else ()
-                whole = "+" not in tree  # without an article, text outside of all elements counts
+                whole = not re.search(r"^-?\d+ [+=]", tree, re.M)  # without an article, text outside of all elements counts
                 texts.append("\n".join(
                     line for n, line in blocks
                     if (whole if n < 0 else content[n] and not (known and (nodes[n], _hash(line)) in known))
