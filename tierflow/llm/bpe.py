@@ -30,7 +30,8 @@ PIECES = regex.compile(
 )
 # A space with white space on both sides: only there can cutting before a space split a piece.
 WIDE_GAP = re.compile(r"\s (?=\s|\Z)")
-MEMORY = 400_000  # words, and pieces, that a process has met lately
+MEMORY_BYTES = 64 << 20  # for each kind of thing that a process has met lately
+LONGEST_REMEMBERED = 40  # characters; longer words hardly come up again
 
 
 def byte_letters() -> dict[str, int]:
@@ -143,20 +144,23 @@ class PrefixEncoder:
 
 
 class _Memory(dict):
-    """Remembers the results of a function for the keys met lately, in two generations."""
+    """Remembers the results of a function for the keys met lately, in two generations of bounded size."""
 
     def __init__(self, compute):
         super().__init__()
-        self.compute, self.older = compute, {}
+        self.compute, self.older, self.used = compute, {}, 0
 
     def __missing__(self, key):
-        if len(self) >= MEMORY:
-            self.older = dict(self)
+        if len(key) > LONGEST_REMEMBERED:
+            return self.compute(key)
+        if self.used > MEMORY_BYTES // 2:
+            self.older, self.used = dict(self), 0
             self.clear()
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
         self[key] = value
+        self.used += 240 + 8 * len(key)  # about what the key, the value and their entry take
         return value
 
 

@@ -8,6 +8,7 @@ until one task has seen all that is left or repacking no longer saves sequences.
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -17,10 +18,12 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.bpe import PIECES, byte_letters
+from tierflow.llm.bpe import PIECES, byte_letters, encoder
 from tierflow.llm.storage import stored
 
 END_OF_DOCUMENT = 2
+# The tokenizer library gives up on longer gaps; the encoder of ``bpe`` takes any, with the same ids.
+LONG_GAP = re.compile(r"\s{10000}")
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -56,7 +59,11 @@ def token_pieces(
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 text = (text.as_py() or "").encode("utf-8", "replace").decode()
-                ids = np.append(coder.encode_to_numpy(text, allowed_special="all"), end_id)
+                if LONG_GAP.search(text):
+                    ids = encoder(vocabulary.value).encode(text)
+                else:
+                    ids = coder.encode_to_numpy(text, allowed_special="all")
+                ids = np.append(ids, end_id)
                 ids, first = ids.astype("<u4"), len(ids) % capacity or capacity
                 bounds = [0, *range(first, len(ids) + 1, capacity)]
                 rows += [

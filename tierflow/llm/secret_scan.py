@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.llm.quality_rules import bind
+
 ASSIGN = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
@@ -22,6 +24,7 @@ KINDS = (
     ("hex", r"[0-9a-f]+", 0, 16),
 )
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+SPANS = "array<struct<start: bigint, ord: int, kind: string, end: bigint, value: string>>"
 LETTERS = 95  # printable ASCII, from the space on
 # Short names usual in paths and programs, whose letters follow each other unlike those of prose.
 NAMES = (
@@ -32,31 +35,56 @@ NAMES = (
 RULERS = ("=" * 24, "-" * 24, "_" * 24, "+" * 8, "/" * 4, "=-" * 8, "-=" * 4, "+-----" * 4 + "+", "x" * 8, "X" * 8)
 
 
+def running(values: Column, merge, step: int = 64) -> Column:
+    """Totals of a column of bigint arrays up to each of their elements, from zero on.
+
+    Every step of an aggregate copies the list it builds, so lists are built in short parts.
+    """
+    none, zero = F.array().cast("array<bigint>"), F.lit(0).cast("bigint")
+
+    def run(items: Column, start: Column) -> Column:
+        state = F.struct(start.alias("at"), none.alias("done"))
+        grow = lambda s, x: bind(merge(s["at"], x), lambda v: F.struct(v.alias("at"), F.concat(s["done"], F.array(v)).alias("done")))
+        return F.aggregate(items, state, grow, lambda s: s["done"])
+
+    def joined(parts: Column) -> Column:
+        totals = F.transform(parts, lambda p: F.aggregate(p, zero, merge))
+        return F.flatten(F.zip_with(parts, F.concat(F.array(zero), F.slice(run(totals, zero), F.lit(1), F.size(parts) - 1)), run))
+
+    def cut(all_: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(all_), F.lit(step))
+        return F.when(F.size(all_) > 0, bind(F.transform(starts, lambda i: F.slice(all_, i, step)), joined)).otherwise(none)
+
+    return bind(values, cut)
+
+
+def _larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
 def _spans(text: Column, order: int, kind: str, pattern: str, group: int, least: int) -> Column:
     """Matches from left to right as structs, positions in code points, end exclusive.
 
-    Every extracted string runs from the end of one match to the end of the next, so its length
-    moves the position on, and the last match in it is the one that ends it.
+    Every extracted string runs from the end of one match to the end of the next, so their lengths add
+    up to the positions, and the last match in each is the one that ends it.
     """
     if kind == "hex":  # shorter runs are dropped anyway, and skipping them saves most matches
         pattern = rf"(?<![0-9a-f])[0-9a-f]{{{least},}}"
     stretches = F.regexp_extract_all(text, F.lit(rf"(?s)\G.*?(?:{pattern})"), F.lit(0))
-    start = F.lit(0).cast("long")
-    empty = F.expr("cast(array() as array<struct<start: bigint, ord: int, kind: string, end: bigint, value: string>>)")
-
-    def step(state, stretch):
-        end = state["at"] + F.length(stretch)
-        match = F.regexp_extract(stretch, pattern, 0)
-        value = F.regexp_extract(stretch, pattern, group)
-        span = F.struct(
-            (end - F.length(match)).alias("start"), F.lit(order).alias("ord"),
-            F.lit(kind).alias("kind"), end.alias("end"), value.alias("value"),
-        )
-        found = F.when(F.length(value) >= least, F.array(span)).otherwise(empty)
-        return F.struct(end.alias("at"), F.concat(state["found"], found).alias("found"))
 
-    state = F.struct(start.alias("at"), empty.alias("found"))
-    return F.aggregate(stretches, state, step, lambda s: s["found"])
+    def place(found: Column) -> Column:
+        ends = running(F.transform(found, lambda x: F.length(x).cast("bigint")), lambda s, n: s + n)
+
+        def span(stretch: Column, end: Column) -> Column:
+            match, value = F.regexp_extract(stretch, pattern, 0), F.regexp_extract(stretch, pattern, group)
+            return F.struct(
+                (end - F.length(match)).alias("start"), F.lit(order).alias("ord"),
+                F.lit(kind).alias("kind"), end.alias("end"), value.alias("value"),
+            )
+
+        return F.filter(F.zip_with(found, ends, span), lambda x: F.length(x["value"]) >= least)
+
+    return bind(stretches, lambda found: F.when(F.size(found) > 0, place(found)).otherwise(F.array().cast(SPANS)))
 
 
 def base_spans(text: Column) -> Column:
@@ -109,10 +137,13 @@ def corpus_samples(docs: DataFrame) -> DataFrame:
     return named.select(F.explode(F.concat(labelled(ordinary, False), labelled(random, True))).alias("s")).select("s.*")
 
 
-def _pair(text: Column, at: Column) -> Column:
-    """Number of the pair of characters at ``at`` and after it."""
-    first, second = (F.ascii(F.substring(text, at + i, F.lit(1))) - 32 for i in (0, 1))
-    return first * LETTERS + second
+def _pairs(text: Column) -> Column:
+    """Numbers of all pairs of neighbouring characters."""
+    codes = F.transform(F.split(text, ""), lambda x: F.ascii(x) - 32)
+    last = lambda c: F.size(c) - 1
+    return bind(codes, lambda c: F.zip_with(
+        F.slice(c, F.lit(1), last(c)), F.slice(c, F.lit(2), last(c)), lambda a, b: a * LETTERS + b
+    ))
 
 
 def train(samples: DataFrame) -> list[float]:
@@ -124,8 +155,7 @@ def train(samples: DataFrame) -> list[float]:
     at most 18,050 rows, reach the driver.
     """
     usable = samples.where(F.col("value").rlike(r"^[\x20-\x7e]{2,}$"))
-    pairs = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: _pair(F.col("value"), i))
-    rows = usable.select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count().collect()
+    rows = usable.select("random", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("random", "pair").count().collect()
     seen = {(r["random"], r["pair"]): r["count"] for r in rows}
     logs = {}
     for kind in (True, False):
@@ -151,31 +181,45 @@ def scan(docs: DataFrame, ratios: list[float], least_ratio: float = 15.0) -> Dat
     table = F.split(F.lit(" ".join(f"{x:.5g}" for x in ratios)), " ").cast("array<double>")
 
     def ratio(value):
-        places = F.sequence(F.lit(1), F.length(value) - 1)
-        return F.aggregate(places, F.lit(0.0), lambda s, i: s + F.get(table, _pair(value, i)))
+        return F.aggregate(_pairs(value), F.lit(0.0), lambda s, pair: s + F.get(table, pair))
 
     tokens = _spans(text, len(KINDS), "random", TOKEN, 0, 20)
     found = docs.withColumns({"secret_spans": base_spans(text), "_tokens": tokens})
-    added = F.filter("_tokens", lambda t: (ratio(t["value"]) >= least_ratio) & ~F.exists(
-        "secret_spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])
-    ))
-    return found.withColumn(
-        "secret_spans", F.array_sort(F.concat("secret_spans", added))
-    ).drop("_tokens")
+    random = F.filter("_tokens", lambda t: ratio(t["value"]) >= least_ratio)
+    both = F.when(F.size("secret_spans") == 0, random).when(F.size("_tokens") == 0, F.array_sort("secret_spans")).otherwise(
+        bind(F.array_sort(F.concat("secret_spans", random)), _without_covered)
+    )
+    return found.withColumn("secret_spans", both).drop("_tokens")
+
+
+def _without_covered(spans: Column) -> Column:
+    """Sorted spans without the random ones that overlap one of a fixed pattern."""
+    fixed = lambda s: s["ord"] < len(KINDS)
+    far = F.lit(1 << 40)
+    ends = running(F.transform(spans, lambda s: F.when(fixed(s), s["end"]).otherwise(F.lit(0))), _larger)
+    # From the right, so that the nearest start counts; larger is nearer.
+    starts = F.reverse(running(F.reverse(F.transform(spans, lambda s: F.when(fixed(s), far - s["start"]).otherwise(F.lit(0)))), _larger))
+    return bind(F.struct(ends.alias("ends"), starts.alias("starts")), lambda near: F.filter(spans, lambda s, i: (
+        fixed(s) | ((F.get(near["ends"], i) <= s["start"]) & (far - F.get(near["starts"], i) >= s["end"]))
+    )))
 
 
 def mask(scanned: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The scanned documents with every span, or overlapping spans together, replaced by ``mark``."""
-    state = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-
-    def step(s, span):
-        before = F.substring(F.col("text"), (s["at"] + 1).cast("int"), (span["start"] - s["at"]).cast("int"))
-        longer = F.struct(span["end"].alias("at"), F.concat(s["text"], before, F.lit(mark)).alias("text"))
-        within = F.struct(F.greatest(s["at"], span["end"]).alias("at"), s["text"].alias("text"))
-        return F.when(span["start"] >= s["at"], longer).otherwise(within)
-
-    rest = lambda s: F.concat(s["text"], F.substring(F.col("text"), (s["at"] + 1).cast("int"), F.length("text")))
-    return scanned.withColumn(
-        "text", F.when(F.size("secret_spans") > 0, F.aggregate("secret_spans", state, step, rest))
-        .otherwise(F.col("text")),
-    )
+    spans, text = F.col("secret_spans"), F.col("text")
+
+    def write(cut) -> Column:
+        """The text with ``cut(start, end)`` for its parts outside of spans."""
+        def parts(ends: Column) -> Column:
+            before = lambda i: F.when(i > 0, F.get(ends, i - 1)).otherwise(F.lit(0).cast("bigint"))
+            kept = F.transform(spans, lambda s, i: F.when(
+                (i == 0) | (s["start"] >= before(i)), F.concat(cut(before(i), s["start"]), F.lit(mark))
+            ).otherwise(F.lit("")))
+            return F.concat(F.array_join(kept, ""), cut(F.get(ends, F.size(ends) - 1), F.length(text).cast("bigint")))
+
+        return bind(running(F.transform(spans, lambda s: s["end"]), _larger), parts)
+
+    few = write(lambda a, b: F.substring(text, (a + 1).cast("int"), (b - a).cast("int")))
+    # Finding a place in a text takes time in proportion to the text, in a list of its characters none.
+    many = bind(F.split(text, ""), lambda c: write(lambda a, b: F.array_join(F.slice(c, (a + 1).cast("int"), (b - a).cast("int")), "")))
+    return scanned.withColumn("text", F.when(F.size(spans) > 50, many).when(F.size(spans) > 0, few).otherwise(text))
