@@ -63,14 +63,8 @@ def strip_chars(c: Column | str, chars: str) -> Column:
     return F.translate(_col(c), chars, "")
 
 
-def round_text_half_away(c: Column | str, scale: int) -> Column:
-    """Round the decimal value written in a number text to ``scale`` places, half away from zero.
-
-    The written decimal is rounded, not its nearest double, so ``0.55`` gives 0.6 and
-    ``-0.25`` gives -0.3. Only the first dropped digit decides, however many follow. NaN and
-    infinities stay as they are. Zero is always 0.0, never -0.0. Non-number text gives NULL.
-    """
-    t = F.trim(_col(c))
+def _round_any_text(t: Column, scale: int) -> Column:
+    """:func:`round_text_half_away` digit by digit, for trimmed texts of any length and exponent."""
     parts = r"\A([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
     sign, whole, fraction, power = (F.regexp_extract(t, parts, i) for i in range(1, 5))
     # Move the point by the exponent; 400 places are beyond any double.
@@ -90,3 +84,18 @@ def round_text_half_away(c: Column | str, scale: int) -> Column:
     rounded = F.when(sign == "-", -size).otherwise(size)
     # Numbers of 38 digits or more are whole as doubles.
     return F.when(t.rlike(DECIMAL_TEXT), F.coalesce(rounded, text_to_double(t))).otherwise(text_to_double(t)) + F.lit(0.0)
+
+
+def round_text_half_away(c: Column | str, scale: int) -> Column:
+    """Round the decimal value written in a number text to ``scale`` places, half away from zero.
+
+    The written decimal is rounded, not its nearest double, so ``0.55`` gives 0.6 and
+    ``-0.25`` gives -0.3. Only the first dropped digit decides, however many follow. NaN and
+    infinities stay as they are. Zero is always 0.0, never -0.0. Non-number text gives NULL.
+
+    As later digits don't matter, a plain number is cut behind that digit. What is left has few enough
+    digits for the double and its usual rounding to be exact. All other texts are rounded digit by digit.
+    """
+    t = F.trim(_col(c))
+    cut = F.regexp_extract(t, rf"\A([+-]?[0-9]{{0,9}}\.[0-9]{{1,{scale + 1}}})[0-9]*\z", 1)
+    return F.coalesce(F.round(cut.try_cast("double"), scale), _round_any_text(t, scale)) + F.lit(0.0)
