@@ -1,15 +1,16 @@
 """Stored layer tables: scanning, binding names, and overwriting whole tables.
 
-Tables are Parquet folders, fully replaced on every write. Two overwrite policies exist:
+Tables hold Parquet files and are fully replaced on every write. Two overwrite policies exist:
 
 * :func:`overwrite_evolving` merges schemas: stored columns missing from the new rows are
   kept as typed NULLs, new columns are appended, and a column that changes type is refused.
 * :func:`overwrite_strict` accepts only rows with exactly the stored column names, order and
   types, and refuses anything else.
 
-A refused write raises before Spark touches the folder, so the stored table stays as it was.
-All rows are computed into a checkpoint before the stored ones are replaced, so a job that fails
-while computing leaves the table as it was. Only the copy that follows is not atomic.
+A refused write raises before anything is written. Each write makes a new version of the table (see
+:mod:`tierflow.sources.versions`), so readers keep the old rows until all new ones are stored, also if
+the write fails, and rows may be read from the very table that they replace. Folders that something
+else wrote, such as a plain Spark job or a file stream, can be read too.
 """
 
 from __future__ import annotations
@@ -19,20 +20,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierflow.session import shared_root
+from tierflow.sources import versions
 
 
 class SchemaMismatchError(ValueError):
     """New rows do not fit the schema of the stored table."""
 
 
-def table_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Load a stored layer table."""
-    return spark.read.format(fmt).load(path)
+def table_scan(spark: SparkSession, path: str, fmt: str = "parquet", number: int | None = None) -> DataFrame:
+    """Load a stored layer table, or an earlier version of it by its ``number``."""
+    found = versions.version(spark, path, number)
+    return versions.read(spark, path, found, fmt) if found else spark.read.format(fmt).load(path)
 
 
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> StructType | None:
     """Schema of the table stored at ``path``, or None when nothing is there."""
+    found = versions.version(spark, path)
+    if found:
+        return found.schema
     try:
         return spark.read.format(fmt).load(path).schema
     except AnalysisException as e:
@@ -51,14 +56,11 @@ def layer_views(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet"
 
 
 def _write(df: DataFrame, path: str, fmt: str, single_file: bool) -> None:
-    """Compute all rows into a checkpoint, then replace the table with them.
-
-    A job that fails while computing leaves the stored table as it was, and the rows may be
-    read from the very table that they replace.
-    """
-    shared_root(df.sparkSession)  # checkpoints need a folder
-    df = df.coalesce(1) if single_file else df
-    df.checkpoint().write.mode("overwrite").format(fmt).save(path)
+    """Store all rows, then switch the table over to them. Streams know which batches it has had."""
+    spark = df.sparkSession
+    before = versions.version(spark, path)
+    parts = versions.save(df.coalesce(1) if single_file else df, path, fmt)
+    versions.commit(spark, path, df.schema, parts, before.batches if before else None)
 
 
 def merged_frame(df: DataFrame, stored: StructType) -> DataFrame:

@@ -12,6 +12,7 @@ from tierflow.plans.gold import SENTIMENT_MEASURES, category_rating_order
 from tierflow.plans.silver import silver_apps, silver_reviews
 from tierflow.sources.csv import RECORD_OPTIONS
 from tierflow.sources.tables import stored_schema
+from tierflow.sources.versions import file_system
 
 REVIEW_EXPORT = ("App string, Translated_Review string, Sentiment string, Sentiment_Polarity string, "
                  "Sentiment_Subjectivity string")
@@ -52,9 +53,8 @@ def require_streamed(spark: SparkSession, path: str) -> None:
     A file stream keeps a log of its files, and from its first batch on readers see logged files
     only: rows stored before would vanish from the table.
     """
-    log = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_spark_metadata")
-    streamed = log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(log)
-    if not streamed and stored_schema(spark, path) is not None:
+    fs, make = file_system(spark, path)
+    if not fs.exists(make(f"{path}/_spark_metadata")) and stored_schema(spark, path) is not None:
         raise ValueError(f"{path} holds rows of a batch job, which a stream would hide; stream into a new table")
 
 
