@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tierflow.operators.quality import STOP, QualityGateError, load_rules, quality_gate
 from tierflow.plans import jobs
 from tierflow.plans.bronze import ingest_apps, ingest_reviews
+from tierflow.operators.fingerprint import fingerprint
+from tierflow.sources import versions
 from tierflow.sources.tables import overwrite_strict, stored_schema, table_scan
 
 
@@ -73,6 +75,77 @@ class GateReports:
         return report
 
 
+RUNS = "run bigint, layer string, table_name string, version bigint, columns string, rows bigint, " \
+       "sum_a decimal(38,0), sum_b decimal(38,0)"
+
+
+def record_run(spark: SparkSession, root: str) -> int:
+    """Note the present version and fingerprint of every layer table; returns the number of the run.
+
+    The notes are the table ``reports/runs``, six small rows per run.
+    """
+    at = LayerPaths(root)
+    path = at.path("reports", "runs")
+    past = [] if stored_schema(spark, path) is None else [tuple(r) for r in table_scan(spark, path).collect()]
+    run = max((r[0] for r in past), default=0) + 1
+    for layer, table in TABLES:
+        state = versions.version(spark, at.path(layer, table))
+        if state:
+            print_ = fingerprint(versions.read(spark, at.path(layer, table), state)).first()
+            past.append((run, layer, table, state.number, *print_))
+    overwrite_strict(spark.createDataFrame(past, RUNS), path, single_file=True)
+    return run
+
+
+def table_as_of_run(spark: SparkSession, root: str, run: int, layer: str, table: str) -> DataFrame:
+    """A layer table as the run of that number left it, as long as its version's folders are kept."""
+    at = LayerPaths(root)
+    noted = table_scan(spark, at.path("reports", "runs")).where(
+        (F.col("run") == run) & (F.col("layer") == layer) & (F.col("table_name") == table)).first()
+    return table_scan(spark, at.path(layer, table), number=noted["version"])
+
+
+def roll_back(spark: SparkSession, root: str, run: int) -> None:
+    """Return every layer table to the state in which the run of that number left it.
+
+    Nothing is loaded or computed again, and the later state stays readable as an earlier version.
+    """
+    at = LayerPaths(root)
+    for r in table_scan(spark, at.path("reports", "runs")).where(F.col("run") == run).collect():
+        versions.restore(spark, at.path(r["layer"], r["table_name"]), r["version"])
+
+
+def compare_runs(spark: SparkSession, root: str, before: int, after: int) -> DataFrame:
+    """Per layer table the rows of two runs, and whether both stored the same rows.
+
+    Goes by the noted fingerprints alone, so the rows themselves may be gone.
+    """
+    runs = table_scan(spark, LayerPaths(root).path("reports", "runs"))
+    mark = F.struct("columns", "rows", "sum_a", "sum_b")
+    a, b = (runs.where(F.col("run") == n).select("layer", "table_name", F.col("rows").alias(f"rows_{side}"), mark.alias(side))
+            for n, side in ((before, "before"), (after, "after")))
+    return a.join(b, ["layer", "table_name"]).select(
+        "layer", "table_name", "rows_before", "rows_after", F.col("before").eqNullSafe(F.col("after")).alias("unchanged"))
+
+
+def publish_checked(spark: SparkSession, rows: DataFrame, path: str, rules: list, table: str,
+                    previous: DataFrame | None = None) -> bool:
+    """Replace a table with ``rows`` if no stop rule fails on them; says whether it was replaced.
+
+    The rows are stored first and checked as stored, while readers still have the old ones. ``rules``
+    are those for ``table``, and ``previous`` is the table of the layer before.
+    """
+    parts = versions.save(rows, path)
+    stored = versions.read(spark, path, versions.Version(0, rows.schema, parts))
+    try:
+        quality_gate(spark, rules, {table: stored}, {table: previous} if previous is not None else None)
+    except QualityGateError:
+        versions.discard(spark, path, parts)
+        return False
+    versions.commit(spark, path, rows.schema, parts)
+    return True
+
+
 def refresh_layers(
     spark: SparkSession,
     landing_apps: str,

@@ -46,7 +46,7 @@ def read_csv_records(
     return df.withColumns(casts) if casts else df
 
 
-def header_layouts(spark: SparkSession, path: str) -> list[list[str]]:
+def header_layouts(spark: SparkSession, path: str | list[str]) -> list[list[str]]:
     """The files of a folder grouped by their header line, the longest header first.
 
     Takes one pass over the first block of each file. A header must stand on one line.
@@ -60,7 +60,7 @@ def header_layouts(spark: SparkSession, path: str) -> list[list[str]]:
     return [[unquote(file) for file in r["files"]] for r in rows]
 
 
-def read_csv_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
+def read_csv_layouts(spark: SparkSession, path: str | list[str]) -> list[DataFrame]:
     """One DataFrame per header found in a folder, as :func:`read_csv_records` reads it.
 
     Spark matches CSV columns by position, with the names of whichever file comes first. Files
