@@ -112,10 +112,10 @@ def _remove_replaced(spark: SparkSession, path: str) -> None:
 
     Those of earlier runs are left to whoever looks after the storage.
     """
-    newest = numbers(spark, path)[-KEPT:]
     if len(_made[path]) <= KEPT:
         return
-    used = {folder.split("/")[0] for n in newest for folder in version(spark, path, n).parts.values()}
+    newest = [v for n in numbers(spark, path)[-KEPT:] if (v := version(spark, path, n))]
+    used = {folder.split("/")[0] for v in newest for folder in v.parts.values()}
     fs, make = file_system(spark, path)
     for folder in _made[path] - used:
         fs.delete(make(f"{path}/{folder}"), True)
