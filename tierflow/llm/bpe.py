@@ -30,7 +30,7 @@ PIECES = regex.compile(
 )
 # A space with white space on both sides: only there can cutting before a space split a piece.
 WIDE_GAP = re.compile(r"\s (?=\s|\Z)")
-MEMORY_BYTES = 64 << 20  # for each kind of thing that a process has met lately
+MEMORY_BYTES = 192 << 20  # for the words, and for the pieces, that a process has met lately
 LONGEST_REMEMBERED = 40  # characters; longer words hardly come up again
 
 
@@ -68,7 +68,7 @@ class PrefixEncoder:
                 self.tokens.add_word(self.bytes_of[i].decode("latin-1"), (len(self.bytes_of[i]), i))
         self.tokens.make_automaton()
         self.specials = re.compile("|".join(map(re.escape, self.special))) if self.special else None
-        self.compatible = _Memory(lambda pair: self._fits(*pair))
+        self.compatible = _Memory(lambda pair: self._fits(*pair), MEMORY_BYTES // 3)
         self.pieces = _Memory(self.piece)
         self.words = _Memory(self._word)
 
@@ -146,14 +146,14 @@ class PrefixEncoder:
 class _Memory(dict):
     """Remembers the results of a function for the keys met lately, in two generations of bounded size."""
 
-    def __init__(self, compute):
+    def __init__(self, compute, most_bytes: int = MEMORY_BYTES):
         super().__init__()
-        self.compute, self.older, self.used = compute, {}, 0
+        self.compute, self.most_bytes, self.older, self.used = compute, most_bytes, {}, 0
 
     def __missing__(self, key):
         if len(key) > LONGEST_REMEMBERED:
             return self.compute(key)
-        if self.used > MEMORY_BYTES // 2:
+        if self.used > self.most_bytes // 2:
             self.older, self.used = dict(self), 0
             self.clear()
         value = self.older.get(key)
