@@ -91,8 +91,8 @@ def record_run(spark: SparkSession, root: str) -> int:
     for layer, table in TABLES:
         state = versions.version(spark, at.path(layer, table))
         if state:
-            print_ = fingerprint(versions.read(spark, at.path(layer, table), state)).first()
-            past.append((run, layer, table, state.number, *print_))
+            mark = fingerprint(versions.read(spark, at.path(layer, table), state)).first()
+            past.append((run, layer, table, state.number, *mark))
     overwrite_strict(spark.createDataFrame(past, RUNS), path, single_file=True)
     return run
 
