@@ -44,6 +44,48 @@ def block_pairs(df: DataFrame, size: Column, rows: int, row_id: Column) -> DataF
     )
 
 
+def dealt_blocks(df: DataFrame, size: Column, rows: int, row_id: Column, hubs: int = 16) -> DataFrame:
+    """The rows of each group in blocks of bounded size, every row in one block but for a few hubs.
+
+    About ``hubs`` rows of a group that is larger than ``rows`` are copied into all of its blocks, so
+    that rows alike are mostly connected after one comparison inside the blocks. Pairs that this
+    leaves out are the work of :func:`remaining_blocks`. Columns as in :func:`block_pairs`.
+    """
+    blocks = F.ceil(size / rows).cast("int")
+    own = F.pmod(F.xxhash64(row_id), blocks).cast("int")
+    hub = F.pmod(F.xxhash64(row_id, F.lit("hub")), size) < hubs
+    every = F.sequence(F.lit(0), blocks - 1)
+    return (
+        df.withColumn("block_a", F.explode(F.when((blocks > 1) & hub, every).otherwise(F.array(own))))
+        .withColumns({"block_b": F.col("block_a"), "side": F.lit(0)})
+    )
+
+
+def remaining_blocks(df: DataFrame, keys: list[str], part: str, rows: int, row_id: Column) -> DataFrame:
+    """Copies of rows so that every pair of a group meets that is not inside the group's largest part.
+
+    ``part`` names what a row is already connected with. Groups that are one part give no rows. Of the
+    others, only rows outside the largest part are sent to all blocks. Columns as in :func:`block_pairs`.
+    """
+    parts = df.groupBy(*keys, part).agg(F.count("*").alias("n"))
+    split = (
+        parts.groupBy(*keys).agg(F.max(F.struct("n", part)).alias("_top"), F.sum("n").alias("_all"))
+        .where(F.col("_all") > F.col("_top.n"))
+    )
+    most, rest = F.ceil(F.col("_top.n") / rows), F.ceil((F.col("_all") - F.col("_top.n")) / rows)
+    inside, place = F.col(part) == F.col(f"_top.{part}"), F.xxhash64(row_id)
+    own = F.when(inside, rest + F.pmod(place, most)).otherwise(F.pmod(place, rest))
+    last = F.when(inside, rest - 1).otherwise(rest + most - 1)
+    return (
+        df.join(split, keys).withColumns({"_own": own, "_other": F.explode(F.sequence(F.lit(0).cast("long"), last))})
+        .withColumns({
+            "block_a": F.least("_own", "_other"), "block_b": F.greatest("_own", "_other"),
+            "side": (F.col("_own") > F.col("_other")).cast("int"),
+        })
+        .drop("_own", "_other", "_top", "_all")
+    )
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id it is connected with) of all ids in ``a``, ``b``.
 

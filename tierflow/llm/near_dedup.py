@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.clusters import block_pairs, connected, merge_links
+from tierflow.llm.clusters import connected, dealt_blocks, merge_links, remaining_blocks
 from tierflow.llm.storage import stored
 from tierflow.llm.words import scramble, window_hashes, word_hashes, word_list
 
@@ -72,13 +72,25 @@ def _signatures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _units(df: DataFrame, keys: list[str], size: str, rows: int, tasks: int) -> DataFrame:
-    """``df`` in blocks, with small groups put together into units of work."""
-    blocks = block_pairs(df, F.col(size), rows, F.col("id"))
+def _all_links(groups: DataFrame, contents: DataFrame, keys: list[str], size: str, rows: int, tasks: int, compare) -> DataFrame:
+    """Links that connect whatever ``compare`` finds alike inside a group; ``groups`` must be stored.
+
+    Groups of up to ``rows`` rows are compared whole, many to a task. Larger ones are first compared in
+    blocks that hold each row once. Only where that leaves a group in several parts do further pairs of
+    blocks meet, so a group of near copies costs in proportion to its size.
+    """
+    place, found = F.xxhash64(*keys, "id"), "a long, b long"
     alone = F.xxhash64(*keys, "block_a", "block_b")
-    return blocks.withColumn(
-        "unit", F.when(F.col(size) <= rows, F.pmod(F.xxhash64(*keys), F.lit(tasks))).otherwise(alone)
-    )
+    unit = F.when(F.col(size) <= rows, F.pmod(F.xxhash64(*keys), F.lit(tasks))).otherwise(alone)
+    first = dealt_blocks(groups.join(contents, "id"), F.col(size), rows, place)
+    links = first.withColumn("unit", unit).groupBy("unit").applyInPandas(compare, found)
+    large = groups.where(F.col(size) > rows)
+    if large.isEmpty():
+        return links
+    parts = stored(connected(links), "parts").toDF("id", "part")
+    named = large.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
+    rest = remaining_blocks(named, keys, "part", rows, place).join(contents, "id").withColumn("unit", alone)
+    return parts.toDF("a", "b").union(rest.groupBy("unit").applyInPandas(compare, found))
 
 
 def _groups(frame: pd.DataFrame, keys: list[str]):
@@ -107,11 +119,11 @@ def _candidates(sets: DataFrame, tasks: int, matches: int) -> DataFrame:
     posted = sets.select("id", F.posexplode(words).alias("coordinate", "value"))
     common = posted.groupBy("coordinate", "value").agg(F.count("*").alias("posts")).where("posts > 1")
     ordered = F.array_sort(F.collect_list(F.struct("posts", "coordinate", "value")))
-    prefixes = (
+    prefixes = stored(
         posted.join(common, ["coordinate", "value"]).groupBy("id").agg(ordered.alias("p"))
         .where(F.size("p") >= matches)
         .select("id", F.explode(F.slice("p", F.lit(1), F.size("p") - (matches - 1))).alias("p"))
-        .select("id", "p.*").join(sets.select("id", "signature"), "id")
+        .select("id", "p.*"), "postings",
     )
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
@@ -127,8 +139,8 @@ def _candidates(sets: DataFrame, tasks: int, matches: int) -> DataFrame:
             )))
         return pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
 
-    units = _units(prefixes, ["coordinate", "value"], "posts", LIST_ROWS, tasks)
-    return units.groupBy("unit").applyInPandas(compare, "a long, b long")
+    signatures = sets.select("id", "signature")
+    return _all_links(prefixes, signatures, ["coordinate", "value"], "posts", LIST_ROWS, tasks, compare)
 
 
 def _common_sizes(sets: list[np.ndarray]) -> np.ndarray:
@@ -147,7 +159,7 @@ def _common_sizes(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def _confirmed(members: DataFrame, tasks: int, percent: int) -> DataFrame:
+def _confirmed(members: DataFrame, texts: DataFrame, tasks: int, percent: int) -> DataFrame:
     """Links between members of a group whose full sets are similar enough."""
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
@@ -162,8 +174,7 @@ def _confirmed(members: DataFrame, tasks: int, percent: int) -> DataFrame:
             ))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    units = _units(members, ["component"], "members", SET_ROWS, tasks)
-    return units.groupBy("unit").applyInPandas(compare, "a long, b long")
+    return _all_links(members, texts, ["component"], "members", SET_ROWS, tasks, compare)
 
 
 def find_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -185,8 +196,8 @@ def find_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     sizes = loose.groupBy("component").agg(F.count("*").alias("members"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     # The same plan at every size: beyond a broadcast's reach the texts have to move anyway.
-    members = loose.join(sizes, "component").hint("merge").join(texts, "id")
-    components = connected(_confirmed(members, tasks, percent)).withColumnRenamed("id", "_id")
+    members = stored(loose.join(sizes, "component"), "members")
+    components = connected(_confirmed(members, texts.hint("merge"), tasks, percent)).withColumnRenamed("id", "_id")
     by_set = sets.select("set_hash", "id").join(components, F.col("id") == F.col("_id"), "left").select(
         "set_hash", F.coalesce("component", "id").alias("component")
     )
