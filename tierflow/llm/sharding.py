@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tierflow.llm.storage import stored
 
 KEY_MIN, KEY_MAX = -(2**63), 2**63 - 1
+MIN_PARTS = 16  # of each shard, so that small tables are sorted by many tasks too
 
 
 def order_key(text: Column, doc_id: Column) -> Column:
@@ -95,44 +96,46 @@ def find_splitters(
     ]
 
 
-def shard_documents(docs: DataFrame, shards: int = 16, parts_per_shard: int = 16) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 16, part_bytes: int = 1 << 28) -> DataFrame:
     """``docs`` with ``size`` (UTF-8 bytes plus one), ``shard`` and ``slot``.
 
     Shards hold near equal bytes; slots count from 0 in each shard without gaps. Equal texts
     share a shard unless a border falls between them, so a text that fills a third of the
     corpus is spread over as many shards as it needs. A null text has size 1. A null id is an
     ordinary value. Columns of these names that ``docs`` already has are replaced. An empty
-    table gives an empty result.
+    table gives an empty result. Documents are sorted in parts of about ``part_bytes``, however
+    large the table is; only a single longer document makes a larger part.
     """
     keyed = docs.withColumns({
         "size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1,
         "_key": order_key(F.col("text"), F.col("doc_id")),
     })
     sizes = stored(keyed.select(F.col("_key").alias("key"), "size"), "shard-sizes")
+    total = sizes.agg(F.sum("size")).first()[0] or 0
     borders = find_splitters(sizes, shards)
     # Cuts inside the shards, at near even bytes too, so that no task sorts a whole shard.
-    cuts = find_splitters(sizes, shards * parts_per_shard, tolerance=0.25)
-    edges = sorted({KEY_MIN, *cuts, *borders})
-    part = F.expr(f"size(filter(array({','.join(f'{_literal(x)}' for x in edges)}), x -> x <= _key))")
-    shard = F.expr(f"size(filter(array({','.join(f'{_literal(x)}' for x in borders)}), x -> x <= _key))")
+    parts = max(shards * MIN_PARTS, -(-total // part_bytes))
+    cuts = find_splitters(sizes, parts, tolerance=0.25, probes=max(2048, 8 * parts))
+    edges = np.array(sorted({KEY_MIN, *cuts, *borders}), np.int64)
 
-    counts = dict(
-        sizes.withColumnRenamed("key", "_key").groupBy(part.alias("part")).count().collect()
-    )
-    before, firsts, seen = 0, {}, 0
-    for i, edge in enumerate(edges, 1):
-        if i > 1 and edge in borders:
-            seen = before
-        firsts[i] = before - seen
-        before += counts.get(i, 0)
-    offset = F.element_at(F.array(*[F.lit(firsts[i]).cast("long") for i in sorted(firsts)]), F.col("_part"))
-    in_part = Window.partitionBy("_part").orderBy("_key", "doc_id")
+    # Numbers of the shard and of the first slot of every part.
+    shard = np.searchsorted(np.array(sorted(borders), np.int64), edges, side="right")
+    before = np.concatenate([[0], np.cumsum(_count(sizes, edges))[:-1]])
+    first = before - before[np.searchsorted(shard, shard)]
+
+    @F.pandas_udf("part int, shard int, first long")
+    def place(key: pd.Series) -> pd.DataFrame:
+        part = np.searchsorted(edges, key.to_numpy(), side="right") - 1
+        return pd.DataFrame({"part": part, "shard": shard[part], "first": first[part]})
+
+    in_part = Window.partitionBy("_at.part").orderBy("_key", "doc_id")
     return (
-        keyed.withColumns({"_part": part, "shard": shard.cast("int")})
-        .withColumn("slot", F.row_number().over(in_part) - 1 + offset)
-        .drop("_key", "_part")
+        keyed.withColumn("_at", place("_key"))
+        .withColumns({"shard": F.col("_at.shard"), "slot": F.row_number().over(in_part) - 1 + F.col("_at.first")})
+        .drop("_key", "_at")
     )
 
 
-def _literal(key: int) -> str:
-    return f"{key}L" if key > KEY_MIN else f"({KEY_MIN + 1}L - 1L)"
+def _count(sizes: DataFrame, edges: np.ndarray) -> np.ndarray:
+    """Rows from each edge to the next."""
+    return _weigh(sizes.withColumn("size", F.lit(1).cast("long")), edges.tolist())
