@@ -73,7 +73,9 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
 
 def _all_links(groups: DataFrame, contents: DataFrame, keys: list[str], size: str, rows: int, tasks: int, compare) -> DataFrame:
-    """Links that connect whatever ``compare`` finds alike inside a group; ``groups`` must be stored.
+    """Links that connect whatever ``compare`` finds alike inside a group.
+
+    ``groups`` has one row per group and member, with what is compared; ``contents`` has the same per id.
 
     Groups of up to ``rows`` rows are compared whole, many to a task. Larger ones are first compared in
     blocks that hold each row once. Only where that leaves a group in several parts do further pairs of
@@ -82,15 +84,15 @@ def _all_links(groups: DataFrame, contents: DataFrame, keys: list[str], size: st
     place, found = F.xxhash64(*keys, "id"), "a long, b long"
     alone = F.xxhash64(*keys, "block_a", "block_b")
     unit = F.when(F.col(size) <= rows, F.pmod(F.xxhash64(*keys), F.lit(tasks))).otherwise(alone)
-    first = dealt_blocks(groups.join(contents, "id"), F.col(size), rows, place)
+    first = dealt_blocks(groups, F.col(size), rows, place)
     links = first.withColumn("unit", unit).groupBy("unit").applyInPandas(compare, found)
-    large = groups.where(F.col(size) > rows)
+    large = groups.select("id", size, *keys).where(F.col(size) > rows)
     if large.isEmpty():
         return links
     parts = stored(connected(links), "parts").toDF("id", "part")
     named = large.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
-    rest = remaining_blocks(named, keys, "part", rows, place).join(contents, "id").withColumn("unit", alone)
-    return parts.toDF("a", "b").union(rest.groupBy("unit").applyInPandas(compare, found))
+    rest = stored(remaining_blocks(named, keys, "part", rows, place).withColumn("unit", alone), "remaining")
+    return parts.toDF("a", "b").union(rest.join(contents, "id").groupBy("unit").applyInPandas(compare, found))
 
 
 def _groups(frame: pd.DataFrame, keys: list[str]):
@@ -140,7 +142,7 @@ def _candidates(sets: DataFrame, tasks: int, matches: int) -> DataFrame:
         return pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
 
     signatures = sets.select("id", "signature")
-    return _all_links(prefixes, signatures, ["coordinate", "value"], "posts", LIST_ROWS, tasks, compare)
+    return _all_links(prefixes.join(signatures, "id"), signatures, ["coordinate", "value"], "posts", LIST_ROWS, tasks, compare)
 
 
 def _common_sizes(sets: list[np.ndarray]) -> np.ndarray:
@@ -159,7 +161,7 @@ def _common_sizes(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def _confirmed(members: DataFrame, texts: DataFrame, tasks: int, percent: int) -> DataFrame:
+def _confirmed(members: DataFrame, tasks: int, percent: int) -> DataFrame:
     """Links between members of a group whose full sets are similar enough."""
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
@@ -174,7 +176,7 @@ def _confirmed(members: DataFrame, texts: DataFrame, tasks: int, percent: int) -
             ))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return _all_links(members, texts, ["component"], "members", SET_ROWS, tasks, compare)
+    return _all_links(members, members.select("id", "text"), ["component"], "members", SET_ROWS, tasks, compare)
 
 
 def find_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -195,9 +197,10 @@ def find_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     loose = connected(_candidates(sets, tasks, least_matches(percent)))
     sizes = loose.groupBy("component").agg(F.count("*").alias("members"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    # The same plan at every size: beyond a broadcast's reach the texts have to move anyway.
-    members = stored(loose.join(sizes, "component"), "members")
-    components = connected(_confirmed(members, texts.hint("merge"), tasks, percent)).withColumnRenamed("id", "_id")
+    # The same plan at every size: beyond a broadcast's reach the texts have to move anyway. They do so
+    # once; what follows reads the texts of group members only.
+    members = stored(loose.join(sizes, "component").hint("merge").join(texts, "id"), "members")
+    components = connected(_confirmed(members, tasks, percent)).withColumnRenamed("id", "_id")
     by_set = sets.select("set_hash", "id").join(components, F.col("id") == F.col("_id"), "left").select(
         "set_hash", F.coalesce("component", "id").alias("component")
     )
