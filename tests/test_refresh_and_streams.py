@@ -14,6 +14,7 @@ from tierflow.plans.bronze import ingest_apps, ingest_reviews
 from tierflow.plans.refresh import LayerPaths, refresh_layers, stored_row_counts
 from tierflow.plans.silver import silver_apps, silver_reviews
 from tierflow.session import fresh_dir
+from tierflow.sources import versions
 from tierflow.sources.csv import read_csv_records
 from tierflow.sources.tables import stored_schema, table_scan
 from tierflow.streaming import jobs as streams
@@ -168,3 +169,29 @@ def test_aggregate_streams_equal_batch_reports(spark, landing, tmp_path):
     assert sorted(map(str, table_scan(spark, out_s).collect())) == sorted(map(str, gold.app_sentiment(apps, reviews).collect()))
     assert sorted(map(str, table_scan(spark, out_c).collect())) == sorted(map(str, gold.category_rating(apps).collect()))
     assert sorted(map(str, table_scan(spark, out_v).collect())) == sorted(map(str, reviews.collect()))
+
+
+def test_replacing_one_key_rewrites_one_part(spark):
+    path = fresh_dir(spark, "replace-rows")
+    rows = spark.range(500).select(F.concat(F.lit("app "), "id").alias("app"), F.lit(1.5).alias("mean"))
+    streams.replace_rows(rows, path, "app", afresh=True)
+    before = versions.version(spark, path)
+    changed = spark.createDataFrame([("app 7", 2.5)], "app string, mean double")
+    for _ in range(2):  # a batch may come again after a restart
+        streams.replace_rows(changed, path, "app")
+    after = versions.version(spark, path)
+    assert len(before.parts) == len(after.parts) == 64
+    assert len(set(before.parts.values()) - set(after.parts.values())) == 1
+    found = {r["app"]: r["mean"] for r in table_scan(spark, path).collect()}
+    assert table_scan(spark, path).count() == 500 and found == {f"app {i}": 2.5 if i == 7 else 1.5 for i in range(500)}
+    streams.replace_rows(spark.createDataFrame([("new", None)], "app string, mean double"), path, "app")
+    assert table_scan(spark, path).count() == 501
+    streams.replace_rows(changed.where("false"), path, "app", afresh=True)
+    assert table_scan(spark, path).count() == 0
+
+
+def test_rows_are_not_replaced_in_tables_without_parts(spark):
+    path = f"{fresh_dir(spark, 'replace-plain')}/table"
+    spark.range(3).write.parquet(path)
+    with pytest.raises(ValueError, match="new checkpoint"):
+        streams.replace_rows(spark.range(1), path, "id")
