@@ -180,7 +180,7 @@ def test_replacing_one_key_rewrites_one_part(spark):
     for _ in range(2):  # a batch may come again after a restart
         streams.replace_rows(changed, path, "app")
     after = versions.version(spark, path)
-    assert len(before.parts) == len(after.parts) == 64
+    assert len(before.parts) == len(after.parts) == 16
     assert len(set(before.parts.values()) - set(after.parts.values())) == 1
     found = {r["app"]: r["mean"] for r in table_scan(spark, path).collect()}
     assert table_scan(spark, path).count() == 500 and found == {f"app {i}": 2.5 if i == 7 else 1.5 for i in range(500)}

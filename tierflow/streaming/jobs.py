@@ -86,7 +86,7 @@ def stream_silver_reviews(spark: SparkSession, bronze_path: str, silver_path: st
     return _finish(_run(w.outputMode("append"), available_now, processing_time), available_now)
 
 
-def replace_rows(changed: DataFrame, path: str, key: str, afresh: bool = False, parts: int = 64) -> None:
+def replace_rows(changed: DataFrame, path: str, key: str, afresh: bool = False, parts: int = 16) -> None:
     """Put rows into the table at ``path`` in place of those with the same key, and add new keys.
 
     The table is split into ``parts`` by a hash of the key. Only parts that hold a changed key are read
