@@ -68,3 +68,9 @@ def test_near_keys_equal_all_sets(spark):
     found = near_keys(spark.createDataFrame(data, "a int, b int, c string, d int"), 0.9)
     assert {(r["key_columns"], r["combinations"]) for r in found.collect()} == {(",".join(names[i] for i in k), n) for k, n in want}
     assert near_keys(spark.createDataFrame([], "a int, b int")).count() == 0
+
+
+def test_forms_of_texts_are_not_sent_to_every_executor(spark):
+    names = spark.createDataFrame([("Maps",), ("Notes",)], "a string")
+    plan = one_slip_pairs(names, names.withColumnRenamed("a", "b"), "a", "b")._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

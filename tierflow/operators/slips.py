@@ -34,5 +34,6 @@ def one_slip_pairs(texts: DataFrame, others: DataFrame, text: str, other: str) -
     longer = (F.col("_at") < 0) != (F.col("_at2") < 0)
     replaced = (F.col("_at") >= 0) & (F.col("_at") == F.col("_at2"))
     swapped = (F.col("_at") >= 0) & (F.col("_at2") >= 0) & (F.abs(F.col("_at") - F.col("_at2")) == 1) & (F.col("_out") == F.col("_out2"))
-    pairs = left.join(right, ["_form1", "_form2"]).where((longer | replaced | swapped) & (F.col(text) != F.col(other)))
+    # Texts have many forms, which Spark doesn't foresee: it would send all of them to every executor.
+    pairs = left.hint("merge").join(right, ["_form1", "_form2"]).where((longer | replaced | swapped) & (F.col(text) != F.col(other)))
     return pairs.select(text, other).distinct()
