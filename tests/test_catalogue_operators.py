@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierflow.operators.drift import drift, profile
 from tierflow.operators.fingerprint import fingerprint
+from tierflow.operators import near_keys as near_key_search
 from tierflow.operators.near_keys import near_keys
 from tierflow.operators.slips import one_slip_pairs
 
@@ -74,3 +75,13 @@ def test_forms_of_texts_are_not_sent_to_every_executor(spark):
     names = spark.createDataFrame([("Maps",), ("Notes",)], "a string")
     plan = one_slip_pairs(names, names.withColumnRenamed("a", "b"), "a", "b")._jdf.queryExecution().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_near_keys_settle_parts_of_large_sets_at_once(spark, monkeypatch):
+    names = ["a", "b", *[f"c{i}" for i in range(9)]]
+    data = [(i // 20, i % 20, *[i // 20 % (2 + k) for k in range(9)]) for i in range(400)]
+    sets, chosen = [], near_key_search._chosen
+    monkeypatch.setattr(near_key_search, "_chosen", lambda rows, masks, seeds: sets.extend(masks) or chosen(rows, masks, seeds))
+    found = near_keys(spark.createDataFrame(data, ", ".join(f"{c} int" for c in names)), 1.0).where("column_count = 2")
+    assert [r["key_columns"] for r in found.collect()] == ["a,b"]
+    assert len(sets) < 2 ** 9  # there are as many sets of the last nine columns alone
