@@ -135,3 +135,8 @@ def test_means_are_exact_for_any_number_of_digits(spark):
 def test_only_the_first_dropped_digit_rounds(spark, text, value):
     frame = spark.createDataFrame([(text,)], "t string")
     assert frame.select(round_text_half_away("t", 1)).first()[0] == value
+
+
+def test_rounding_keeps_long_whole_numbers(spark):
+    frame = spark.createDataFrame([("37E35",)], "t string")
+    assert frame.select(round_text_half_away("t", 1)).first()[0] == 3.7e36

@@ -80,7 +80,8 @@ def _round_any_text(t: Column, scale: int) -> Column:
     kept = F.regexp_replace(F.substring(digits, F.lit(1), point + scale), r"\A0+(?=[0-9])", "")
     up = F.substring(digits, point + scale + 1, F.lit(1)) >= "5"
     units = F.concat(F.lit("0"), kept).try_cast(DecimalType(38, 0)) + up.cast("int").cast(DecimalType(1, 0))
-    size = units.cast("double") / F.lit(float(10**scale))
+    # Read as a text again: dividing a long number by a power of ten can miss the nearest double.
+    size = F.concat(units.cast("string"), F.lit(f"E-{scale}")).try_cast("double")
     rounded = F.when(sign == "-", -size).otherwise(size)
     # Numbers of 38 digits or more are whole as doubles.
     return F.when(t.rlike(DECIMAL_TEXT), F.coalesce(rounded, text_to_double(t))).otherwise(text_to_double(t)) + F.lit(0.0)
@@ -94,8 +95,10 @@ def round_text_half_away(c: Column | str, scale: int) -> Column:
     infinities stay as they are. Zero is always 0.0, never -0.0. Non-number text gives NULL.
 
     As later digits don't matter, a plain number is cut behind that digit. What is left has few enough
-    digits for the double and its usual rounding to be exact. All other texts are rounded digit by digit.
+    digits for the double and its usual rounding to be exact. All other texts are rounded digit by digit,
+    in a lambda: Spark compiles that apart, else its length would slow down the plain numbers too.
     """
     t = F.trim(_col(c))
     cut = F.regexp_extract(t, rf"\A([+-]?[0-9]{{0,9}}\.[0-9]{{1,{scale + 1}}})[0-9]*\z", 1)
-    return F.coalesce(F.round(cut.try_cast("double"), scale), _round_any_text(t, scale)) + F.lit(0.0)
+    rest = F.transform(F.array(t), lambda x: _round_any_text(x, scale))[0]
+    return F.coalesce(F.round(cut.try_cast("double"), scale), rest) + F.lit(0.0)
