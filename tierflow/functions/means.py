@@ -13,6 +13,8 @@ holding one get the floating-point mean.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -33,6 +35,17 @@ def decimal_parts(c: Column) -> tuple[Column, Column]:
     return whole, fraction
 
 
+def short_parts(c: Column) -> tuple[Column, Column, Column]:
+    """Whether a double below 10**9 is written with at most six decimals, and then its whole part and millionths.
+
+    Both are integers, which are summed up much faster than decimals.
+    """
+    size = F.rint(c * F.lit(1e6))
+    short = (F.abs(c) < F.lit(1e9)) & (size / F.lit(1e6) == c)
+    whole = F.floor(c)
+    return short, F.when(short, whole), F.when(short, size.cast("bigint") - whole * F.lit(1_000_000))
+
+
 def exact_mean_parts(c: Column | str, prefix: str) -> list[Column]:
     """Aggregate expressions whose results :func:`exact_mean_result` combines.
 
@@ -40,12 +53,16 @@ def exact_mean_parts(c: Column | str, prefix: str) -> list[Column]:
     aggregation) before any shuffle.
     """
     c = F.col(c) if isinstance(c, str) else c
-    whole, fraction = decimal_parts(c)
+    short, whole, millionths = short_parts(c)
+    long_whole, long_fraction = decimal_parts(F.when(~short, c))
+    wholes = F.coalesce(F.sum(whole), F.lit(0)).cast(DecimalType(38, 0)) + F.coalesce(F.sum(long_whole), F.lit(0).cast(WHOLE))
+    fractions = F.coalesce(F.sum(millionths), F.lit(0)).cast(DecimalType(17, 0)) * F.lit(Decimal("0.000001"))
     return [
         F.count(c).alias(f"{prefix}__n"),
-        F.sum(whole).alias(f"{prefix}__whole"),
-        F.sum(fraction).alias(f"{prefix}__part"),
-        F.count_if(c.isNotNull() & whole.isNull() & ~F.isnan(c)).alias(f"{prefix}__wide"),
+        wholes.cast(DecimalType(38, 0)).alias(f"{prefix}__whole"),
+        (fractions.cast(DecimalType(38, 27)) + F.coalesce(F.sum(long_fraction), F.lit(0).cast(FRACTION)))
+        .cast(DecimalType(38, 27)).alias(f"{prefix}__part"),
+        F.count_if((F.abs(c) >= F.lit(WHOLE_LIMIT)) & ~F.isnan(c)).alias(f"{prefix}__wide"),
         F.count_if(F.isnan(c)).alias(f"{prefix}__nan"),
         F.sum(c).alias(f"{prefix}__fsum"),
     ]
