@@ -82,3 +82,13 @@ def test_same_row_count(spark, reviews):
     assert (ok.observed, ok.passed) == (8, True)
     with pytest.raises(QualityGateError):
         quality_gate(spark, [r], {"t": reviews.limit(3)}, previous={"t": reviews})
+
+
+def test_duplicate_rows_are_found_without_moving_their_texts(spark):
+    from tierflow.operators.quality import check_duplicate_rows
+
+    df = spark.createDataFrame([("a", None), (None, "a"), ("a", None), ("a", None)], "long_text string, other string")
+    found = check_duplicate_rows(df)
+    assert found.first()["observed"] == 2
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(" in plan and "hashpartitioning(long_text" not in plan

@@ -77,8 +77,13 @@ def _report(df_one_row: DataFrame) -> DataFrame:
 
 
 def check_duplicate_rows(df: DataFrame) -> DataFrame:
-    """Surplus copies of identical rows (rows minus distinct rows); NULL equals NULL."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    """Surplus copies of identical rows (rows minus distinct rows); NULL equals NULL.
+
+    Rows are compared by 128-bit hashes, so their texts needn't be moved.
+    """
+    # A hash skips NULLs, so where they are is hashed too.
+    values = [x for c in df.columns for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    groups = df.groupBy(*[F.xxhash64(F.lit(seed), *values).alias(f"__h{seed}") for seed in (1, 2)]).agg(F.count(F.lit(1)).alias("__n"))
     return _report(groups.agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).alias("observed")).select(
         F.lit("duplicate_rows").alias("check_name"), F.lit(None).alias("column_name"), "observed",
         (F.col("observed") == 0).alias("passed")))
