@@ -99,3 +99,24 @@ def test_file_manifest_counts_records_per_file(spark, tmp_path):
     spark.range(10).repartition(3).write.parquet(table)
     counts = [r.records for r in file_manifest(spark, table, fmt="parquet").collect()]
     assert sum(counts) == 10 and len(counts) == 3
+
+
+def test_large_csv_files_are_counted_by_several_tasks(spark, tmp_path):
+    from tierflow.sources.manifest import file_manifest
+
+    # Made-up cells: quoted line breaks, commas and quotes, an empty text, and a quote in an unquoted cell.
+    cells = ['"a,""b""\n\nc"', '"\n"', '""', '5" wide', "", '"""x"""', '"y\r\n""\n"', "plain", '"it, ""\n,""z"', '"""\n"']
+    want = {}
+    for number in range(4):
+        lines = [f"{i},{cells[(i * (number + 3) + i // 7) % len(cells)]},{cells[i * i % len(cells)]}" for i in range(200 + number)]
+        (tmp_path / f"f{number}.csv").write_bytes(("k,t,u\n" + "\n".join(lines) + "\n" * number).encode())
+        want[f"f{number}.csv"] = len(lines)
+    block = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(block)
+    try:
+        for size in ("37", "500", usual):
+            spark.conf.set(block, size)
+            found = file_manifest(spark, str(tmp_path))
+            assert {r.file_name: r.records for r in found.collect()} == want
+    finally:
+        spark.conf.set(block, usual)
