@@ -97,3 +97,16 @@ def test_compaction_makes_even_files_in_order(spark, per_file):
     assert len(found) == files == -(-3000 // per_file) and max(r["rows"] for r in found) <= per_file
     ranges = sorted((r["first_app"], r["last_app"]) for r in found if r["first_app"])
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:], strict=False))
+
+
+def test_compaction_writes_several_small_files_per_task(spark):
+    path = fresh_dir(spark, "v-compact-many")
+    data = spark.range(5003).select(F.concat(F.lit("k"), F.col("id") % 900).alias("app"), "id")
+    overwrite_strict(data, path)
+    files = compaction.compact(spark, path, "app", 10)
+    found = compaction.file_ranges(spark, path, "app").collect()
+    assert len(found) == files == 501 and max(r["rows"] for r in found) == 10
+    assert len({r["file_name"].split("-")[1] for r in found}) < files / 2
+    assert rows(table_scan(spark, path)) == rows(data)
+    ranges = sorted((r["first_app"], r["last_app"]) for r in found)
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:], strict=False))

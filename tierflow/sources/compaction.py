@@ -9,8 +9,11 @@ from tierflow.session import shared_root
 from tierflow.sources import versions
 
 
-def even_files(df: DataFrame, order: str, rows_per_file: int) -> tuple[DataFrame, int]:
-    """``df`` with ``file``, and the number of files: rows in order, equally many per file.
+ROWS_PER_TASK = 1_000_000
+
+
+def even_files(df: DataFrame, order: str, rows_per_file: int) -> tuple[DataFrame, int, int]:
+    """``df`` with ``file``, the number of files, and the rows of the largest: rows in order, equally many per file.
 
     Rows are sorted by ranges and numbered from there, so a value that fills a large part of the table
     is spread over as many files as it needs.
@@ -27,7 +30,7 @@ def even_files(df: DataFrame, order: str, rows_per_file: int) -> tuple[DataFrame
     files = max(1, -(-total // rows_per_file))
     number = F.col("_start") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
     numbered = placed.withColumn("_range", F.shiftright("_at", 33)).join(F.broadcast(starts.drop("count")), "_range")
-    return numbered.select(*columns, F.least(F.floor(number * files / total), F.lit(files - 1)).cast("int").alias("file")), files
+    return numbered.select(*columns, F.least(F.floor(number * files / total), F.lit(files - 1)).cast("int").alias("file")), files, max(1, -(-total // files))
 
 
 def compact(spark: SparkSession, path: str, order: str, rows_per_file: int = 1_000_000) -> int:
@@ -38,9 +41,13 @@ def compact(spark: SparkSession, path: str, order: str, rows_per_file: int = 1_0
     """
     state = versions.version(spark, path)
     rows = versions.read(spark, path, state)
-    numbered, files = even_files(rows, order, rows_per_file)
-    evened = numbered.repartitionById(files, F.col("file")).drop("file").sortWithinPartitions(order)
-    versions.commit(spark, path, state.schema, versions.save(evened, path), state.batches)
+    numbered, files, largest = even_files(rows, order, rows_per_file)
+    # A task writes several files in a row. They are cut at the largest size, so the last one is a bit smaller.
+    per_core = files // (4 * spark.sparkContext.defaultParallelism)
+    together = max(1, min(per_core, ROWS_PER_TASK // largest, largest - 1))
+    task = F.floor(F.col("file") / together).cast("int")
+    evened = numbered.repartitionById(-(-files // together), task).drop("file").sortWithinPartitions(order)
+    versions.commit(spark, path, state.schema, versions.save(evened, path, rows_per_file=largest), state.batches)
     return files
 
 
