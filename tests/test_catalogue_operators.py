@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from tierflow.operators.drift import drift, profile
-from tierflow.operators.fingerprint import fingerprint
+from tierflow.operators.fingerprint import exact_sum, fingerprint
 from tierflow.operators import near_keys as near_key_search
 from tierflow.operators.near_keys import near_keys
 from tierflow.operators.slips import one_slip_pairs
@@ -85,3 +85,10 @@ def test_near_keys_settle_parts_of_large_sets_at_once(spark, monkeypatch):
     found = near_keys(spark.createDataFrame(data, ", ".join(f"{c} int" for c in names)), 1.0).where("column_count = 2")
     assert [r["key_columns"] for r in found.collect()] == ["a,b"]
     assert len(sets) < 2 ** 9  # there are as many sets of the last nine columns alone
+
+
+def test_fingerprint_sums_are_exact_for_any_integer(spark):
+    numbers = [2**63 - 1] * 3 + [-(2**63), -1, 0, 1, 2**40, -(2**40) - 1, 123456789012345678]
+    df = spark.createDataFrame([(n,) for n in numbers], "n bigint")
+    assert df.agg(exact_sum("n")).first()[0] == sum(numbers)
+    assert df.limit(0).agg(exact_sum("n")).first()[0] == 0
